@@ -46,30 +46,42 @@ def _plain_from_scientific(s: Column) -> Column:
     return F.when(neg, F.concat(F.lit("-"), plain)).otherwise(plain)
 
 
+def let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable, so a
+    long expression can refer to it many times without copying its subtree."""
+    return F.element_at(F.transform(F.array(value), body), 1)
+
+
+def _scientific_candidate(d: Column) -> Column:
+    """The shortest ``%.{p}e`` form of ``d`` that reads back to the same double,
+    rewritten to Java's ``d.dddE±x`` notation."""
+    shorter = F.coalesce(*[
+        F.when(F.format_string(f"%.{p}e", d).cast("double") == d, F.format_string(f"%.{p}e", d))
+        for p in range(0, 17)
+    ])
+    return let(shorter, lambda s: F.regexp_replace(
+        F.regexp_replace(F.regexp_replace(s, r"e\+?", "E"), r"E0+(\d)", "E$1"), r"E-0+(\d)", "E-$1"))
+
+
 def shortest_double_text(c: Column) -> Column:
     """Shortest decimal that reads back to the same double, at least one digit
     after the point and no exponent (``12.0``, ``317.91``, ``10000000.0``).
 
-    Java's ``Double.toString`` round-trips but is occasionally one or two
-    digits longer than needed; such candidates are shortened by trying
-    ``%.{p}e`` for increasing precision until the text reads back exactly.
+    Java's ``Double.toString`` round-trips and is usually shortest; when it
+    prints 16 or more significant digits a shorter form is searched with
+    ``%.{p}e``. Exponent forms are rewritten as plain decimals.
     """
     d = c.cast("double")
     java = d.cast("string")
     sig = F.length(F.regexp_replace(F.regexp_replace(
         F.substring_index(F.regexp_replace(java, "^-", ""), "E", 1), r"\.", ""), "^0+", ""))
-    shorter = F.coalesce(*[
-        F.when(F.format_string(f"%.{p}e", d).cast("double") == d,
-               F.format_string(f"%.{p}e", d))
-        for p in range(0, 17)
-    ])
-    # Java's %e prints e+NN; normalise to the E form handled below.
-    shorter = F.regexp_replace(F.regexp_replace(shorter, "e\\+?", "E"), "E0+(\\d)", "E$1")
-    shorter = F.regexp_replace(shorter, "E-0+(\\d)", "E-$1")
-    candidate = F.when(sig >= 16, shorter).otherwise(java)
-    text = F.when(candidate.contains("E"), _plain_from_scientific(candidate)).otherwise(candidate)
-    return F.when(F.isnan(d), F.lit("NaN")).when(d.isNull(), F.lit(None).cast("string")) \
-        .otherwise(text)
+    simple = ~java.contains("E") & (sig < 16)
+    rare = let(F.when(sig >= 16, _scientific_candidate(d)).otherwise(java),
+               lambda s: F.when(s.contains("E"), _plain_from_scientific(s)).otherwise(s))
+    return (F.when(d.isNull(), F.lit(None).cast("string"))
+            .when(F.isnan(d), F.lit("NaN"))
+            .when(simple, java)
+            .otherwise(rare))
 
 
 def value_text(c: Column, data_type: T.DataType, bool_style: str = "lower") -> Column:

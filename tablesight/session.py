@@ -19,10 +19,15 @@ DEFAULT_CONF = {
 
 def get_spark(master: str | None = None, app_name: str = "tablesight",
               conf: dict[str, str] | None = None) -> SparkSession:
-    """Return the active session, or build one with the library defaults."""
+    """Return the active session, or build one with the library defaults.
+
+    With a ``local[...]`` master the driver is the only JVM, so it gets the
+    memory an executor would have had."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.memory", "16g")
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
