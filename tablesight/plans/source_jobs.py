@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tablesight.functions.keywords import DOMAIN_KEYWORDS
 from tablesight.operators import stats
-from tablesight.sources import uploads
+from tablesight.functions.text import display_number_or_na
+from tablesight.sources import sinks, uploads
 from tablesight.session import read_table, scratch_dir
 
 JOBS = (
     "read_csv", "read_json", "read_workbooks", "read_auto", "read_text", "ingest_uploads",
-    "file_kpis", "infer_domain",
+    "file_kpis", "infer_domain", "write_csv", "write_reports", "export_reports",
 )
 
 
@@ -112,3 +113,52 @@ def infer_domain(spark: SparkSession, tables_dir: str, domains=DOMAIN_KEYWORDS)
             .select("file_id", F.coalesce(F.col("b.domain"), F.lit("general")).alias("domain"),
                     F.coalesce(F.col("b.score"), F.lit(0)).cast("int").alias("score")))
 
+
+
+ROWS_SCHEMA = ("row_id bigint, dataset_id string, order_date string, region string, product string, "
+               "customer string, units bigint, unit_price double, discount double, revenue double, cost double, "
+               "rating int, promo boolean, channel string, notes string, load_time timestamp_ntz")
+
+
+def write_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every dataset's rows as CSV (a folder per dataset) and read them back."""
+    rows = read_table(spark, tables_dir, "upload_rows")
+    path = scratch_dir(spark, "csv")
+    sinks.write_csv(rows, path, ["dataset_id"])
+    back = sinks.read_csv_back(spark, path, ROWS_SCHEMA)
+    return back.select(*[c.split(" ")[0] for c in ROWS_SCHEMA.split(", ")])
+
+
+def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write each analysis result as a text report in a folder per analysis
+    type, then read the reports back."""
+    analyses = read_table(spark, tables_dir, "analyses")
+    path = scratch_dir(spark, "reports")
+    keys = ["analysis_type", "analysis_id"]
+    sinks.write_text_reports(analyses, path, keys, "result")
+    back = sinks.read_text_reports(spark, path, keys)
+    return back.select("analysis_id", "analysis_type", F.col("value").alias("text"))
+
+
+def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One HTML report per saved analysis: its escaped result and the KPI lines
+    (mean and max per numeric column) of its dataset; files are written too."""
+    from tablesight.operators import profile as P
+    from tablesight.plans.profile_jobs import rows_profile
+
+    p = rows_profile(spark, tables_dir)
+    stats_ = P._with_moments(p)
+    line = F.concat(F.col("column_name"), F.lit(": mean "), display_number_or_na(F.col("mean")),
+                    F.lit(", max "), display_number_or_na(F.col("max")))
+    kpis = (stats_.groupBy("dataset_id")
+            .agg(F.sort_array(F.collect_list(F.struct("ordinal", line.alias("line")))).alias("__k"))
+            .select("dataset_id", F.transform("__k", lambda e: e["line"]).alias("kpi_lines")))
+    analyses = read_table(spark, tables_dir, "analyses")
+    summary_html = F.replace(sinks.html_escape(F.col("result")), F.lit("\n"), F.lit("<br>"))
+    out = (analyses.join(kpis, "dataset_id", "left")
+           .select("analysis_id", "dataset_id", summary_html.alias("summary_html"),
+                   F.coalesce("kpi_lines", F.array().cast("array<string>")).alias("kpi_lines")))
+    out = out.withColumn("html", sinks.html_document(F.col("analysis_id"), F.col("summary_html"), F.col("kpi_lines")))
+    path = scratch_dir(spark, "html")
+    sinks.write_text_reports(out, path, ["analysis_id"], "html")
+    return out
