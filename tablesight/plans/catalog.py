@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablesight.plans import chart_jobs, profile_jobs, source_jobs, stream_jobs, text_jobs
+from tablesight.plans import chart_jobs, model_jobs, profile_jobs, source_jobs, stream_jobs, text_jobs
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -20,4 +20,4 @@ def jobs() -> dict[str, Job]:
 
 
 def _modules():
-    return [profile_jobs, chart_jobs, text_jobs, source_jobs, stream_jobs]
+    return [profile_jobs, chart_jobs, text_jobs, source_jobs, stream_jobs, model_jobs]
