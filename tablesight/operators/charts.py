@@ -18,7 +18,6 @@ from tablesight.operators import stats
 from tablesight.schema import FLAG, TEXT, TIME, ColumnInfo, as_double, col
 
 DENSITY_POINTS = 200
-KERNEL_CUTOFF = 40.0   # exp(-z*z/2) underflows to 0 beyond |z| ~ 38.6
 BAR_MAX_CATEGORIES = 50
 BAR_TOP = 10
 TIME_FORMATS = (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"), (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss")
@@ -62,29 +61,62 @@ def histogram(p: P.TableProfile) -> DataFrame:
                     F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
+def _kde_partial_sums(group_cols: list[str], points: int):
+    """Per task: for each (dataset, column) in the batch, the weighted kernel
+    sums of its values at every grid point, computed with NumPy in chunks."""
+    import numpy as np
+    import pandas as pd
+
+    def run(batches):
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            out = []
+            for keys, g in pdf.groupby(group_cols, sort=False, dropna=False):
+                lo, hi, bw = float(g["min"].iloc[0]), float(g["max"].iloc[0]), float(g["bw"].iloc[0])
+                step = float(g["step"].iloc[0])
+                x = lo + np.arange(points, dtype=np.float64) * step
+                x[-1] = hi
+                vals = g["value"].to_numpy(dtype=np.float64)
+                weights = g["__w"].to_numpy(dtype=np.float64)
+                sums = np.zeros(points)
+                for s0 in range(0, len(vals), 8192):
+                    z = (x[None, :] - vals[s0:s0 + 8192, None]) / bw
+                    sums += (weights[s0:s0 + 8192, None] * np.exp(-z * z / 2)).sum(axis=0)
+                keys = keys if isinstance(keys, tuple) else (keys,)
+                frame = pd.DataFrame({"point": np.arange(1, points + 1, dtype=np.int32), "kernel_sum": sums})
+                for name, value in zip(group_cols, keys):
+                    frame[name] = value
+                out.append(frame)
+            if out:
+                yield pd.concat(out, ignore_index=True)
+    return run
+
+
 def density_curve(p: P.TableProfile, points: int = DENSITY_POINTS) -> DataFrame:
     """Gaussian KDE (bandwidth s * m^(-1/5)) at ``points`` even points from min
-    to max, scaled by m times the histogram bin width. Each value contributes
-    only to the points where its kernel does not underflow to zero."""
+    to max, scaled by m times the histogram bin width.
+
+    Repeated values are counted first (partial aggregation), then each task
+    sums the kernels of its distinct values at every grid point with NumPy and
+    emits one partial sum per point; a final sum merges the tasks. Exact, and
+    no task holds more than its own share of a column."""
     b = histogram_bounds(p).where((F.col("count") >= 2) & (F.col("std") > 0))
     m = F.col("count").cast("double")
     b = b.select(*p.by, "column_name", "count", "min", "max",
                  (F.col("std") * F.pow(m, -0.2)).alias("bw"),
                  ((F.col("max") - F.col("min")) / (points - 1)).alias("step"),
                  ((F.col("max") - F.col("min")) / F.col("k")).alias("w"))
-    v = F.col("value")
-    first = F.greatest(F.lit(1), F.ceil((v - KERNEL_CUTOFF * F.col("bw") - F.col("min")) / F.col("step")).cast("int") + 1)
-    last = F.least(F.lit(points), F.floor((v + KERNEL_CUTOFF * F.col("bw") - F.col("min")) / F.col("step")).cast("int") + 1)
-    contrib = (p.cells.join(b, p.key("column_name"))
-               .where(first <= last)
-               .select(*p.by, "column_name", "value", "min", "max", "step", "bw",
-                       F.explode(F.sequence(first, last)).alias("point")))
-    x = F.when(F.col("point") == points, F.col("max")).otherwise(F.col("min") + (F.col("point") - 1) * F.col("step"))
-    z = (F.col("x") - F.col("value")) / F.col("bw")
-    sums = (contrib.withColumn("x", x)
-            .groupBy(*p.by, "column_name", "point").agg(F.sum(F.exp(-z * z / 2)).alias("kernel_sum")))
+    distinct_values = p.cells.groupBy(*p.by, "column_name", "value").agg(F.count(F.lit(1)).alias("__w"))
+    keyed = distinct_values.join(b.select(*p.by, "column_name", "min", "max", "step", "bw"), p.key("column_name"))
+    group_cols = p.key("column_name")
+    fields = {f.name: f.dataType.simpleString() for f in keyed.schema.fields}
+    schema = ", ".join([f"{c} {fields[c]}" for c in group_cols] + ["point int", "kernel_sum double"])
+    partial = keyed.mapInPandas(_kde_partial_sums(group_cols, points), schema)
+    sums = partial.groupBy(*group_cols, "point").agg(F.sum("kernel_sum").alias("kernel_sum"))
     grid = b.select(*p.by, "column_name", "count", "min", "max", "step", "bw", "w",
                     F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+    x = F.when(F.col("point") == points, F.col("max")).otherwise(F.col("min") + (F.col("point") - 1) * F.col("step"))
     dens = F.coalesce(F.col("kernel_sum"), F.lit(0.0)) / (F.col("count") * F.col("bw") * math.sqrt(2 * math.pi))
     return (grid.join(sums, p.key("column_name", "point"), "left")
             .select(*p.by, "column_name", "point", x.alias("x"),

@@ -31,6 +31,13 @@ LOW_STD = 1e-3                # sample std below: low variance
 NULL_HEAVY_SHARE = 0.5        # missing share above: null-heavy
 
 
+def _keep(df: DataFrame) -> DataFrame:
+    """Keep a small shared aggregate (one row per dataset and column or pair)
+    in memory so every rule that reads it within a job computes it once. It is
+    recomputed from lineage if an executor holding it is lost."""
+    return df.persist()
+
+
 class TableProfile:
     """Lazy shared aggregates of one rows table."""
 
@@ -44,7 +51,7 @@ class TableProfile:
 
     @cached_property
     def stats(self) -> DataFrame:
-        return stats.column_stats(self.rows, self.layout, self.columns)
+        return _keep(stats.column_stats(self.rows, self.layout, self.columns))
 
     @cached_property
     def numeric_stats(self) -> DataFrame:
@@ -52,11 +59,15 @@ class TableProfile:
 
     @cached_property
     def ndv(self) -> DataFrame:
-        return stats.distinct_counts(self.rows, self.layout, self.columns)
+        freq = stats.value_frequencies(self.rows, self.layout, self.columns)
+        counts = freq.groupBy(*self.by, "column_name", "ordinal").agg(F.count(F.lit(1)).alias("ndv"))
+        shape = self.stats.select(*self.by, "column_name", "ordinal", "kind", "n_rows")
+        return _keep(shape.join(counts, [*self.by, "column_name", "ordinal"], "left")
+                     .withColumn("ndv", F.coalesce("ndv", F.lit(0)).cast("bigint")))
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return stats.pair_correlations(self.rows, self.layout, self.numeric)
+        return _keep(stats.pair_correlations(self.rows, self.layout, self.numeric))
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -65,8 +76,8 @@ class TableProfile:
     @cached_property
     def quartiles(self) -> DataFrame:
         q = stats.exact_quantiles(self.cells, [*self.by, "column_name"], [0.25, 0.5, 0.75])
-        return q.select(*self.by, "column_name", F.col("q0").alias("q1"),
-                        F.col("q1").alias("median"), F.col("q2").alias("q3"))
+        return _keep(q.select(*self.by, "column_name", F.col("q0").alias("q1"),
+                              F.col("q1").alias("median"), F.col("q2").alias("q3")))
 
     @cached_property
     def datasets(self) -> DataFrame:

@@ -36,17 +36,20 @@ def sample_rows(p: P.TableProfile, seed: int = 42, k: int = 2) -> DataFrame:
 
 def example_values(p: P.TableProfile, k: int = 3) -> DataFrame:
     """Up to k distinct present values per dataset and column, in order of first
-    appearance (smallest row id), as text."""
+    appearance (smallest row id), as text. Values are compared in their exact
+    text form and only the k winners per column are formatted."""
     items = [F.struct(F.lit(c.name).alias("column_name"), F.lit(c.ordinal).alias("ordinal"),
-                      stats.cell_text(c).alias("key"),
-                      value_text(present(c), c.data_type).alias("value")) for c in p.columns]
+                      stats.cell_text(c).alias("key")) for c in p.columns]
     cells = (p.rows.select(*p.layout.keys(), col(p.layout.row_id).alias("__rid"), F.inline(F.array(*items)))
              .where(F.col("key").isNotNull()))
-    firsts = cells.groupBy(*p.by, "column_name", "ordinal", "key").agg(
-        F.min_by("value", "__rid").alias("value"), F.min("__rid").alias("__first"))
+    firsts = cells.groupBy(*p.by, "column_name", "ordinal", "key").agg(F.min("__rid").alias("__first"))
     w = Window.partitionBy(*p.by, "column_name").orderBy("__first", "key")
-    return (firsts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-            .select(*p.by, "column_name", "ordinal", F.col("rank").cast("int"), "value"))
+    top = firsts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    key = F.col("key")
+    text = F.coalesce(*[F.when(F.col("ordinal") == c.ordinal,
+                               value_text(key.cast(c.data_type) if c.kind != "text" else key, c.data_type))
+                        for c in p.columns])
+    return top.select(*p.by, "column_name", "ordinal", F.col("rank").cast("int"), text.alias("value"))
 
 
 def non_null_values(p: P.TableProfile) -> DataFrame:
