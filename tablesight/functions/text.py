@@ -19,6 +19,30 @@ def display_number_or_na(c: Column) -> Column:
     return F.coalesce(display_number(c), F.lit("N/A"))
 
 
+EXACT_SUM_TYPE = "decimal(38,12)"
+
+
+def exact_mean_text(dec_sum: Column, dec_count: Column, count: Column, mean: Column) -> Column:
+    """Display text of a mean (thousands separators, two decimals), rounded
+    half-even from the exact decimal mean ``dec_sum / count``.
+
+    ``dec_sum`` is the sum of the values as ``decimal(38,12)``, exact and so
+    independent of summation order and partitioning. The mean is rounded to
+    cents with integer arithmetic. When a value or the sum does not fit the
+    decimal (``dec_count`` differs from ``count``), the double ``mean`` is used."""
+    units = F.regexp_replace(dec_sum.cast("string"), r"\.", "").cast("decimal(38,0)")
+    mag = F.abs(units)
+    d = (count.cast("decimal(20,0)") * F.lit(10 ** 10).cast("decimal(20,0)")).cast("decimal(38,0)")
+    r = F.pmod(mag, d)
+    q = ((mag - r) / d).cast("decimal(38,0)")
+    cents = (F.when(2 * r > d, q + 1).when(2 * r < d, q)
+             .otherwise(q + F.pmod(q, F.lit(2).cast("decimal(38,0)"))))
+    signed = F.when(units < 0, -cents).otherwise(cents)
+    exact = F.format_number(signed.cast("decimal(38,0)") / 100, 2)
+    usable = dec_sum.isNotNull() & (dec_count == count) & (count > 0)
+    return F.when(usable, exact).otherwise(display_number_or_na(mean))
+
+
 def plain_2dp(c: Column) -> Column:
     """Two decimals, no separators, ``nan`` for a missing value."""
     d = c.cast("double")

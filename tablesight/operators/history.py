@@ -82,7 +82,9 @@ class SessionStore(AppendOnlyStore):
 
 
 def recent_sessions(entries: DataFrame, n: int = RECENT_SESSIONS) -> DataFrame:
-    """The n newest entries per dataset (not NULL), numbered oldest first."""
+    """The n newest entries per dataset (not NULL), numbered oldest first;
+    copies of a session_id are one entry."""
+    entries = entries.dropDuplicates(["session_id"])
     kept = newest_per_dataset(entries.where(F.col("dataset_id").isNotNull()), n)
     w = Window.partitionBy("dataset_id").orderBy("ts", "session_id")
     return kept.select("dataset_id", F.row_number().over(w).cast("int").alias("rank"), "session_id", "ts",

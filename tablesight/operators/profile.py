@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablesight.functions.keywords import FINANCIAL_KEYWORDS, first_keyword
-from tablesight.functions.text import display_number_or_na
+from tablesight.functions.text import display_number_or_na, exact_mean_text
 from tablesight.operators import stats
 from tablesight.schema import DATASETS, NUMBER, TEXT, RowsLayout
 
@@ -213,7 +213,7 @@ def kpi_table(p: TableProfile, keywords=FINANCIAL_KEYWORDS) -> DataFrame:
         *p.by, "column_name", "count", "mean", "std", "min", "median", "max",
         first_keyword(F.col("column_name"), keywords).isNotNull().alias("is_financial"),
         _variability(F.col("cv")).alias("variability"),
-        display_number_or_na(F.col("mean")).alias("mean_text"),
+        exact_mean_text(F.col("dec_sum"), F.col("dec_count"), F.col("count"), F.col("mean")).alias("mean_text"),
         display_number_or_na(F.col("max")).alias("max_text"))
 
 

@@ -22,6 +22,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablesight.functions.text import EXACT_SUM_TYPE
 from tablesight.schema import (DATASETS, NUMBER, ColumnInfo, RowsLayout, as_double,
                                col, is_missing, present)
 
@@ -38,8 +39,10 @@ def column_stats(rows: DataFrame, layout: RowsLayout = DATASETS,
 
     Columns: by..., column_name, ordinal, data_type, kind, n_rows, missing, and
     for numeric columns (NULL otherwise) ``count`` (non-missing values, m),
-    ``mean``, ``std`` (sample), ``min``, ``max`` and ``g1`` (population skewness,
-    NULL when all values are equal).
+    ``mean``, ``std`` (sample), ``min``, ``max``, ``g1`` (population skewness,
+    NULL when all values are equal), and ``dec_sum`` / ``dec_count``, the exact
+    decimal sum of the values and how many of them it holds (for display text
+    that must not depend on summation order).
     """
     cols = list(columns) if columns is not None else layout.data_columns(rows)
     aggs = [F.count(F.lit(1)).alias("__n")]
@@ -50,7 +53,9 @@ def column_stats(rows: DataFrame, layout: RowsLayout = DATASETS,
             v = as_double(c)
             aggs += [F.count(v).alias(f"__m{i}"), F.avg(v).alias(f"__mean{i}"),
                      F.stddev_samp(v).alias(f"__std{i}"), F.min(v).alias(f"__min{i}"),
-                     F.max(v).alias(f"__max{i}"), F.skewness(v).alias(f"__g1{i}")]
+                     F.max(v).alias(f"__max{i}"), F.skewness(v).alias(f"__g1{i}"),
+                     F.try_sum(v.try_cast(EXACT_SUM_TYPE)).alias(f"__dsum{i}"),
+                     F.count(v.try_cast(EXACT_SUM_TYPE)).alias(f"__dn{i}")]
     wide = rows.groupBy(*layout.keys()).agg(*aggs)
     null_d = F.lit(None).cast("double")
     items = []
@@ -67,6 +72,8 @@ def column_stats(rows: DataFrame, layout: RowsLayout = DATASETS,
             (F.col(f"__min{i}") if num else null_d).alias("min"),
             (F.col(f"__max{i}") if num else null_d).alias("max"),
             (F.col(f"__g1{i}") if num else null_d).alias("g1"),
+            (F.col(f"__dsum{i}") if num else F.lit(None).cast(EXACT_SUM_TYPE)).alias("dec_sum"),
+            (F.col(f"__dn{i}") if num else F.lit(None).cast("bigint")).alias("dec_count"),
         ))
     return wide.select(*layout.keys(), _inline(items))
 

@@ -8,6 +8,7 @@ dataset's row order; the other columns are the analysed data columns.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablesight import schema
 from tablesight.operators import profile as P
@@ -21,7 +22,7 @@ JOBS = (
     "high_variability", "skewed_columns", "distribution_shape", "variability_class",
     "describe_numeric", "approx_quartiles", "financial_metrics", "kpi_table",
     "correlation_matrix", "strong_pairs", "redundant_pairs", "id_columns", "high_cardinality",
-    "low_variance", "null_heavy", "quality_signals", "profile_report",
+    "low_variance", "null_heavy", "quality_signals", "profile_report", "segment_kpis",
 )
 
 
@@ -131,3 +132,13 @@ def quality_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.profile_report(rows_profile(spark, tables_dir))
+
+
+def segment_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The KPI table of every (dataset, region) segment. Region spellings are
+    normalised (trimmed, lower-cased) so 'North', 'north ' and 'NORTH' are one
+    segment; rows without a region form their own segment."""
+    rows = read_table(spark, tables_dir, ROWS_TABLE)
+    rows = rows.withColumn("segment", F.coalesce(F.lower(F.trim("region")), F.lit("(none)"))).drop("region")
+    p = P.TableProfile(rows, schema.RowsLayout(by=("dataset_id", "segment"), row_id="row_id"))
+    return P.kpi_table(p)

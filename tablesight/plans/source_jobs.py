@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablesight.functions.keywords import DOMAIN_KEYWORDS
 from tablesight.operators import stats
-from tablesight.functions.text import display_number_or_na
+from tablesight.functions.text import display_number_or_na, exact_mean_text
 from tablesight.sources import sinks, uploads
 from tablesight.session import read_table, scratch_dir
 
@@ -148,7 +148,8 @@ def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     p = rows_profile(spark, tables_dir)
     stats_ = P._with_moments(p)
-    line = F.concat(F.col("column_name"), F.lit(": mean "), display_number_or_na(F.col("mean")),
+    line = F.concat(F.col("column_name"), F.lit(": mean "),
+                    exact_mean_text(F.col("dec_sum"), F.col("dec_count"), F.col("count"), F.col("mean")),
                     F.lit(", max "), display_number_or_na(F.col("max")))
     kpis = (stats_.groupBy("dataset_id")
             .agg(F.sort_array(F.collect_list(F.struct("ordinal", line.alias("line")))).alias("__k"))
