@@ -71,3 +71,34 @@ def test_snapshot_rows_and_kpis(spark):
     assert rows == [(1, "2024-01-02", "lamp", 9.75, 2), (2, "2024-01-02", "desk", None, 4)]
     kpis = {r.column_name: r for r in urls.read_output(spark, out, "kpis").collect()}
     assert kpis["price"]["count"] == 1 and kpis["stock"]["median"] == 3.0
+
+
+def test_live_url_source_polls_every_round(spark):
+    """Local files stand in for served snapshots (file:// URLs, no network)."""
+    import pathlib
+    import time
+
+    from tablesight.streaming.url_source import register_url_source
+
+    folder = pathlib.Path(tempfile.mkdtemp(prefix="served-"))
+    (folder / "a.csv").write_bytes(A)
+    (folder / "b.csv").write_bytes(B)
+    url_list = [f"file://{folder}/a.csv", f"file://{folder}/b.csv", f"file://{folder}/missing.csv"]
+    register_url_source(spark)
+    polls = (spark.readStream.format("url_polls").option("urls", ",".join(url_list))
+             .option("urls_per_partition", "2").load())
+    out, ckpt = tempfile.mkdtemp(prefix="live-"), tempfile.mkdtemp(prefix="live-ckpt-")
+    query = (polls.writeStream.format("parquet").option("checkpointLocation", ckpt)
+             .trigger(processingTime="1 second").start(out))
+    deadline = time.time() + 90
+    while time.time() < deadline and len(query.recentProgress) < 3:
+        time.sleep(1)
+    query.stop()
+    landed = spark.read.parquet(out).collect()
+    rounds = {r.poll_seq for r in landed}
+    assert len(rounds) >= 2
+    for r in landed:
+        if r.url.endswith("missing.csv"):
+            assert r.content is None and r.error
+        else:
+            assert bytes(r.content) in (A, B)
