@@ -27,6 +27,7 @@ from tablesight.schema import (DATASETS, NUMBER, ColumnInfo, RowsLayout, as_doub
                                col, is_missing, present)
 
 QUANTILE_SKETCH_ACCURACY = 10_000
+REFINE_BUCKETS = 4096
 
 
 def _inline(items: list[Column]) -> Column:
@@ -159,8 +160,10 @@ def exact_quantiles(cells: DataFrame, keys: Sequence[str], probs: Sequence[float
     Groups of at most ``accuracy`` values go through ``percentile`` (its buffer
     stays bounded). Larger groups are bracketed: a ``percentile_approx`` sketch
     (rank error at most m/accuracy, mergeable, so partial aggregation works for
-    hot groups) brackets each target rank with a 5-error margin, the rows below
-    the bracket are counted, and only the values inside the bracket are sorted.
+    hot groups) brackets each target rank with a 5-error margin and the rows
+    below the bracket are counted. The bracket is then cut into equal-width
+    buckets whose counts locate ranks k and k + 1, and only the distinct values
+    of those buckets are sorted, one small task per group and quantile.
     """
     keys = list(keys)
     probs = [float(p) for p in probs]
@@ -191,8 +194,26 @@ def exact_quantiles(cells: DataFrame, keys: Sequence[str], probs: Sequence[float
     tagged = large_cells.select(*keys, value).join(targets, keys)
     below = (tagged.groupBy(*keys, "__qi")
              .agg(F.count_if(v < F.col("__lo")).alias("__below")))
-    inside = (tagged.where((v >= F.col("__lo")) & (v <= F.col("__hi")))
+    inside_all = tagged.where((v >= F.col("__lo")) & (v <= F.col("__hi")))
+    # Second refinement: cut each bracket into equal-width buckets, count them,
+    # and keep only the bucket(s) holding ranks k and k + 1.
+    width = F.col("__hi") - F.col("__lo")
+    bucket = F.when(width > 0, F.least(F.floor((v - F.col("__lo")) / width * REFINE_BUCKETS).cast("int"),
+                                       F.lit(REFINE_BUCKETS - 1))).otherwise(F.lit(0))
+    bucketed = inside_all.withColumn("__b", bucket)
+    wb = Window.partitionBy(*keys, "__qi").orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    spans = (bucketed.groupBy(*keys, "__qi", "__b").agg(F.count(F.lit(1)).alias("__bn"))
+             .join(below, [*keys, "__qi"])
+             .withColumn("__bend", F.sum("__bn").over(wb) + F.col("__below"))
+             .withColumn("__bstart", F.col("__bend") - F.col("__bn"))
+             .join(targets.select(*keys, "__qi", "__k"), [*keys, "__qi"])
+             .where((F.col("__bstart") <= F.col("__k") + 1) & (F.col("__bend") > F.col("__k")))
+             .groupBy(*keys, "__qi")
+             .agg(F.min("__b").alias("__b0"), F.max("__b").alias("__b1"), F.min("__bstart").alias("__below")))
+    inside = (bucketed.join(spans, [*keys, "__qi"])
+              .where((F.col("__b") >= F.col("__b0")) & (F.col("__b") <= F.col("__b1")))
               .groupBy(*keys, "__qi", value).count())
+    below = spans.select(*keys, "__qi", "__below")
     w = Window.partitionBy(*keys, "__qi").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     ranked = (inside.join(below, [*keys, "__qi"])

@@ -122,7 +122,7 @@ def test_time_column_needs_every_value_to_parse(spark):
     assert found == {"ok": "order_date", "bad": None}
 
 
-@pytest.mark.parametrize("accuracy", [50, 10_000])
+@pytest.mark.parametrize("accuracy", [10, 50, 10_000])
 def test_exact_quantiles_match_numpy_on_both_paths(spark, accuracy):
     rng = np.random.default_rng(7)
     groups = {"small": rng.normal(size=40), "large": np.concatenate([rng.lognormal(size=3000), [1e9, -1e9]]),
