@@ -86,6 +86,14 @@ class TableProfile:
     def key(self, *extra: str) -> list[str]:
         return [*self.by, *extra]
 
+    def release(self) -> None:
+        """Drop the kept aggregates (call when the results have been written,
+        for example at the end of each micro-batch of a stream)."""
+        for name in ("stats", "ndv", "pairs", "quartiles"):
+            if name in self.__dict__:
+                self.__dict__.pop(name).unpersist()
+        self.__dict__.pop("numeric_stats", None)
+
 
 # ---------------------------------------------------------------- shape / missing
 
