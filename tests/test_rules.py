@@ -161,3 +161,33 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
                 assert math.isclose(v, w, rel_tol=1e-9, abs_tol=1e-12)
             else:
                 assert v == w
+
+
+def test_approx_distinct_counts_within_five_percent(spark, sf001):
+    from tablesight.plans.profile_jobs import rows_profile
+
+    p = rows_profile(spark, sf001)
+    exact = {(r.dataset_id, r.column_name): r.ndv for r in P.distinct_counts(p).collect()}
+    est = {(r.dataset_id, r.column_name): r.ndv_estimate for r in P.approx_distinct_counts(p).collect()}
+    assert exact.keys() == est.keys()
+    for key, n in exact.items():
+        assert abs(est[key] - n) <= 0.05 * n, (key, n, est[key])
+
+
+def test_approx_quartiles_rank_within_one_percent(spark, sf001):
+    from tablesight.operators import rows as R
+    from tablesight.plans.profile_jobs import rows_profile
+
+    p = rows_profile(spark, sf001)
+    values = R.non_null_values(p).toPandas()
+    groups = {k: np.sort(g["value"].to_numpy()) for k, g in values.groupby(["dataset_id", "column_name"])}
+    for r in P.approx_quartiles(p).collect():
+        v = groups[(r.dataset_id, r.column_name)]
+        m = len(v)
+        assert r["count"] == m
+        for q, est in ((0.25, r.q1), (0.5, r.median), (0.75, r.q3)):
+            lo = np.searchsorted(v, est, side="left") + 1
+            hi = np.searchsorted(v, est, side="right")
+            assert lo <= hi, "estimate is not a value of the column"
+            nearest = min(max(q * m, lo), hi)
+            assert abs(nearest - q * m) <= 0.01 * m, (r.dataset_id, r.column_name, q)
