@@ -16,3 +16,13 @@ def reference_sql(name: str) -> str | None:
 
 def reference_sql_names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
+# Jobs whose output has one free-worded text column (a message or caption):
+# their reference SQL states every other column.
+FREE_TEXT_COLUMNS = {"profile_report": "message", "chart_catalog": "caption"}
+
+
+def partial_reference_sql(name: str) -> str | None:
+    path = SQL_DIR / "partial" / f"{name}.sql"
+    return path.read_text() if path.exists() else None
