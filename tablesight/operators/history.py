@@ -40,7 +40,7 @@ def session_entries(sessions: DataFrame) -> DataFrame:
 
 def feedback_entries(feedback: DataFrame, analyses: DataFrame) -> DataFrame:
     """Every feedback item as a session entry with no stages, linked to the
-    dataset of the analysis it judges."""
+    dataset of the analysis it refers to."""
     link = analyses.select("analysis_id", "dataset_id")
     return (feedback.join(link, "analysis_id", "left")
             .select("feedback_id", "dataset_id", F.col("given_at").cast("timestamp_ntz").alias("ts"),

@@ -165,8 +165,8 @@ def answer_with_sql(spark: SparkSession, tables_dir: str, model=generation.extra
             .select("question_id", rules.clean_code(F.col("raw")).alias("sql")))
     asked = questions.join(code, "question_id", "left")
     texts = [r["sql"] for r in asked.select("sql").where(F.col("sql").isNotNull()).distinct().collect()]
-    verdicts = [(s, sql_answers.check_sql(spark, s)) for s in texts]
-    checks = spark.createDataFrame(verdicts, "sql string, rejection string")
+    rejections = [(s, sql_answers.check_sql(spark, s)) for s in texts]
+    checks = spark.createDataFrame(rejections, "sql string, rejection string")
     checked = asked.join(checks, "sql", "left")
     pairs = [(r["dataset_id"], r["sql"]) for r in
              checked.where(F.col("sql").isNotNull() & F.col("rejection").isNull())

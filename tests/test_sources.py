@@ -43,6 +43,7 @@ def test_column_types():
 
 
 def test_types_inferred_per_column(spark):
+    # A made-up CSV upload: byte-order mark, an NA token, quoted comma and doubled quotes.
     files = spark.createDataFrame(
         [(1, "d", "t.csv", None, b"\xef\xbb\xbfi,f,s,e,dt\n1,1.5,x,,2024-01-01\n-2,3,\"a,\"\"b\"\"\",NA,2024-01-02\n")],
         "file_id bigint, dataset_id string, file_name string, content_type string, content binary")
