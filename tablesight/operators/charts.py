@@ -20,7 +20,6 @@ from tablesight.schema import FLAG, TEXT, TIME, ColumnInfo, as_double, col
 DENSITY_POINTS = 200
 BAR_MAX_CATEGORIES = 50
 BAR_TOP = 10
-TIME_FORMATS = (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"), (r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$", "yyyy-MM-dd HH:mm:ss")
 
 
 # ---------------------------------------------------------------- histogram
@@ -173,12 +172,26 @@ def scatter_points(p: P.TableProfile) -> DataFrame:
 
 # ---------------------------------------------------------------- time
 
+DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
+DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+
+
 def _parsed_time(c: ColumnInfo) -> Column:
+    """The column as a wall-clock time: date and timestamp values as they are;
+    strings that are exactly yyyy-MM-dd or yyyy-MM-dd HH:mm:ss and a valid
+    calendar time, built from their parts (independent of the session's time
+    zone); anything else NULL."""
     if c.kind == TIME:
         return col(c.name).cast("timestamp_ntz")
     s = col(c.name)
-    return F.coalesce(*[F.when(s.rlike(rx), F.try_to_timestamp(s, F.lit(fmt)).cast("timestamp_ntz"))
-                        for rx, fmt in TIME_FORMATS])
+
+    def parts(pattern: str, n: int) -> list[Column]:
+        got = [F.regexp_extract(s, pattern, i).cast("int") for i in range(1, n + 1)]
+        return got + [F.lit(0)] * (6 - n)
+
+    day = F.call_function("try_make_timestamp_ntz", *parts(DATE_PATTERN, 3))
+    moment = F.call_function("try_make_timestamp_ntz", *parts(DATETIME_PATTERN, 6))
+    return F.when(s.rlike(DATE_PATTERN), day).when(s.rlike(DATETIME_PATTERN), moment)
 
 
 def time_candidates(p: P.TableProfile) -> list[ColumnInfo]:

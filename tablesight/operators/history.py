@@ -135,7 +135,8 @@ def list_analyses(analyses: DataFrame) -> DataFrame:
     """All analyses newest first (NULL times last, ties by id) with ISO times."""
     from tablesight.operators.ordering import positions
 
-    order = [(-F.unix_micros(F.col("ts").cast("timestamp"))), F.col("analysis_id")]
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    order = [-F.timestamp_diff("MICROSECOND", epoch, F.col("ts").cast("timestamp_ntz")), F.col("analysis_id")]
     ranked = positions(analyses.select("analysis_id", "analysis_type", "model_mode", "ts"), [], order)
     return ranked.select("position", "analysis_id", "analysis_type", "model_mode",
                          iso_timestamp(F.col("ts")).alias("ts_iso"))

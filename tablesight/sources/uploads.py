@@ -25,10 +25,17 @@ INT_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(inf|Inf|INF|infinity|Infinity)$"
 
 
+CHUNK_CELLS = 100_000
+_COLUMNS = ["file_id", "kind", "format", "status", "reason", "row_no", "ordinal", "column_name", "value",
+            "n_rows", "n_columns"]
+
+
 def _parse_files(chooser: Callable[[str | None, str | None], str | None]):
+    """Parse files one at a time and yield cells in chunks of ``CHUNK_CELLS``,
+    so a task's memory is bounded by one file plus one chunk."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        out: list[tuple] = []
         for batch in batches:
-            out: list[tuple] = []
             for rec in batch.itertuples(index=False):
                 fmt = chooser(rec.file_name, rec.content_type)
                 try:
@@ -44,8 +51,11 @@ def _parse_files(chooser: Callable[[str | None, str | None], str | None]):
                     for j, value in enumerate(row):
                         out.append((rec.file_id, "cell", fmt, "ok", None, i + 1, j + 1, table.header[j], value,
                                     None, None))
-            yield pd.DataFrame(out, columns=["file_id", "kind", "format", "status", "reason", "row_no",
-                                             "ordinal", "column_name", "value", "n_rows", "n_columns"])
+                    if len(out) >= CHUNK_CELLS:
+                        yield pd.DataFrame(out, columns=_COLUMNS)
+                        out = []
+        if out:
+            yield pd.DataFrame(out, columns=_COLUMNS)
     return run
 
 

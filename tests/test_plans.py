@@ -65,3 +65,18 @@ def test_partitioning_does_not_change_results(spark, sf001, op):
 
 def test_odd_tables_present():
     assert os.path.isdir(os.path.join(os.environ["TEST_DATA_DIR"], "odd"))
+
+
+@pytest.mark.parametrize("name", ["detect_time_column", "sort_by_time", "time_series", "list_analyses",
+                                  "trend_direction", "example_values"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
+    from compare import assert_same, duck_query
+    from tablesight.plans.reference import reference_sql
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = jobs()[name](spark, sf001).toPandas()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert_same(got, duck_query(sf001, reference_sql(name)), name)
