@@ -8,6 +8,8 @@ which Spark plans as a partial group limit before the shuffle.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,22 +57,58 @@ def newest_per_dataset(entries: DataFrame, n: int) -> DataFrame:
 
 
 class AppendOnlyStore:
-    """A Parquet folder of entries keyed by one column."""
+    """A folder of Parquet generations of entries keyed by one column.
+
+    Appends go to the current generation and skip every key ever appended
+    (kept in ``keys/``), so a replayed batch adds nothing even after retention
+    dropped some of its entries. ``rewrite`` writes a new generation (for
+    retention); it becomes current once Spark has committed it, so readers
+    never see a half-written store. Older generations are left in place."""
 
     def __init__(self, spark: SparkSession, path: str, key: str, schema: str):
         self.spark, self.path, self.key, self.schema = spark, path.rstrip("/"), key, schema
 
+    def _generations(self) -> list[str]:
+        jvm = self.spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(root):
+            return []
+        names = [st.getPath().getName() for st in fs.listStatus(root) if st.isDirectory()]
+        return sorted(n for n in names if re.fullmatch(r"gen-\d{5}", n)
+                      and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.path}/{n}/_SUCCESS")))
+
+    def current(self) -> str | None:
+        gens = self._generations()
+        return f"{self.path}/{gens[-1]}" if gens else None
+
     def read(self) -> DataFrame:
+        path = self.current()
+        if path is None:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(path)
+
+    def seen_keys(self) -> DataFrame:
+        key_type = next(c.strip().split(" ")[1] for c in self.schema.split(",") if c.strip().startswith(self.key + " "))
         try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
+            return self.spark.read.schema(f"{self.key} {key_type}").parquet(f"{self.path}/keys")
         except Exception:
-            return self.spark.createDataFrame([], self.schema)
+            return self.spark.createDataFrame([], f"{self.key} {key_type}")
 
     def append(self, batch: DataFrame) -> None:
-        """Append the entries whose key is not stored yet (idempotent on replay)."""
+        """Append the entries whose key was never appended (idempotent on replay)."""
+        from tablesight.session import cut_lineage
+
         cols = [c.strip().split(" ")[0] for c in self.schema.split(",")]
-        new = batch.select(*cols).join(self.read().select(self.key), self.key, "left_anti")
-        new.write.mode("append").parquet(self.path)
+        new = cut_lineage(batch.select(*cols).join(self.seen_keys(), self.key, "left_anti"))
+        new.write.mode("append").parquet(self.current() or f"{self.path}/gen-00001")
+        new.select(self.key).write.mode("append").parquet(f"{self.path}/keys")
+
+    def rewrite(self, entries: DataFrame) -> None:
+        gens = self._generations()
+        number = int(gens[-1].split("-")[1]) + 1 if gens else 1
+        cols = [c.strip().split(" ")[0] for c in self.schema.split(",")]
+        entries.select(*cols).write.parquet(f"{self.path}/gen-{number:05d}")
 
 
 class SessionStore(AppendOnlyStore):
@@ -80,6 +118,10 @@ class SessionStore(AppendOnlyStore):
     def retained(self, keep: int = RETAINED_SESSIONS) -> DataFrame:
         return newest_per_dataset(self.read(), keep)
 
+    def compact(self, keep: int = RETAINED_SESSIONS) -> None:
+        """Drop entries beyond the newest ``keep`` per dataset (a new generation)."""
+        self.rewrite(self.retained(keep))
+
 
 def recent_sessions(entries: DataFrame, n: int = RECENT_SESSIONS) -> DataFrame:
     """The n newest entries per dataset (not NULL), numbered oldest first;

@@ -56,13 +56,15 @@ def schema_digest(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataF
 
 
 def append_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Append the session log to a session store (twice: the replay adds
-    nothing) and return the store with the newest 20 entries per dataset."""
+    """Append the session log to a session store, drop entries beyond the
+    newest 20 per dataset, replay the append (it adds nothing) and return the
+    store."""
     store = history.SessionStore(spark, scratch_dir(spark, "sessions"))
     entries = history.session_entries(read_table(spark, tables_dir, "sessions"))
     store.append(entries)
+    store.compact()
     store.append(entries)
-    return store.retained().select(*history.SESSION_COLUMNS)
+    return store.read().select(*history.SESSION_COLUMNS)
 
 
 def append_feedback(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -113,3 +113,21 @@ def test_summaries_cover_every_dataset(spark, sf001):
     out = model_jobs.summarize_tables(spark, sf001).toPandas()
     n = pd.read_parquet(os.path.join(sf001, "upload_rows.parquet")).dataset_id.nunique()
     assert len(out) == n and out.summary.str.len().ge(100).all()
+
+
+def test_session_store_retention_survives_replay(spark):
+    import datetime as dt
+    import tempfile
+
+    from tablesight.operators import history
+
+    rows = [(f"s{i:03d}", "d1" if i % 2 else "d2", dt.datetime(2024, 1, 1) + dt.timedelta(hours=i), "g", [], [], None, None)
+            for i in range(60)]
+    batch = spark.createDataFrame(rows, history.SESSION_SCHEMA)
+    store = history.SessionStore(spark, tempfile.mkdtemp(prefix="store-"))
+    store.append(batch)
+    store.compact(keep=20)
+    store.append(batch)
+    kept = store.read().toPandas()
+    assert len(kept) == 40 and kept.groupby("dataset_id").size().tolist() == [20, 20]
+    assert set(kept.session_id) == {f"s{i:03d}" for i in range(20, 60)}
