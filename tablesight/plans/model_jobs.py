@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tablesight.functions import rules
 from tablesight.functions.keywords import DOMAIN_KEYWORDS
-from tablesight.functions.text import display_number_or_na
 from tablesight.operators import charts as C
 from tablesight.operators import digests, generation, history
 from tablesight.operators import profile as P
@@ -319,42 +318,35 @@ def goal_reports(spark: SparkSession, tables_dir: str, model=generation.extracti
 
 
 def analyze_arrivals(spark: SparkSession, tables_dir: str, model=generation.extractive_model) -> DataFrame:
-    """KPIs, quality alerts and a summary for every changed URL snapshot and
-    every uploaded file, each on its own; written per arrival."""
-    from tablesight.plans.source_jobs import cell_kpis
+    """KPIs, quality alerts and a model-written summary for every changed URL
+    snapshot and every uploaded file, each on its own, computed by the URL
+    monitor and folder watcher streams as the arrivals come in and written per
+    micro-batch. Each stream runs twice from its checkpoint: the restart adds
+    nothing."""
+    from tablesight.plans.stream_jobs import poll_stream, table_stream
+    from tablesight.sources import parsers
+    from tablesight.streaming import folder, urls
+
+    url_out, url_ckpt = scratch_dir(spark, "arrivals-urls"), scratch_dir(spark, "arrivals-urls-ckpt")
+    file_out, file_ckpt = scratch_dir(spark, "arrivals-files"), scratch_dir(spark, "arrivals-files-ckpt")
+    for _ in range(2):
+        urls.monitor(spark, poll_stream(spark, tables_dir), url_out, url_ckpt, model=model)
+        folder.watch(spark, table_stream(spark, tables_dir, "upload_files", folder.FILE_SCHEMA), file_out,
+                     file_ckpt, chooser=parsers.format_of, model=model)
+    return (urls.read_output(spark, url_out, "reports")
+            .unionByName(spark.read.parquet(f"{file_out}/reports").drop("batch_id")))
+
+
+def analyze_arrivals_batch(spark: SparkSession, tables_dir: str, model=generation.extractive_model) -> DataFrame:
+    """The same per-arrival reports computed in one batch over all polls and
+    files (a backfill)."""
     from tablesight.sources import uploads
-    from tablesight.streaming import urls
+    from tablesight.streaming import folder, urls
 
     polls = read_table(spark, tables_dir, "url_polls").dropDuplicates(["poll_id"])
     changes = urls.changed_snapshots(polls)
     with_content = changes.join(polls.select("poll_id", "content"), "poll_id")
     snap = urls.snapshot_profile(cut_lineage(urls.snapshot_rows(with_content)))
-    kpi_line = F.concat(F.col("column_name"), F.lit(": mean "), display_number_or_na(F.col("mean")),
-                        F.lit(", max "), display_number_or_na(F.col("max")))
-    url_kpis = (urls.snapshot_kpis(snap).select(F.lit("url").alias("kind"),
-                                                F.concat_ws("#", "url", F.col("poll_seq").cast("string")).alias("arrival_id"),
-                                                kpi_line.alias("line")))
-    url_sig = (urls.snapshot_signals(snap).where(F.col("signal") != "all_clear")
-               .select(F.lit("url").alias("kind"), F.concat_ws("#", "url", F.col("poll_seq").cast("string")).alias("arrival_id"),
-                       F.concat_ws(" ", "signal", "column_name", "other_column").alias("line")))
-    files = read_table(spark, tables_dir, "upload_files")
-    parsed = cut_lineage(uploads.parse_uploads(files))
-    file_kpis = (cell_kpis(uploads.typed_cells(parsed), ["file_id"])
-                 .select(F.lit("file").alias("kind"), F.col("file_id").cast("string").alias("arrival_id"),
-                         kpi_line.alias("line")))
-    file_sig = (parsed.where((F.col("kind") == "outcome") & (F.col("status") == "failed"))
-                .select(F.lit("file").alias("kind"), F.col("file_id").cast("string").alias("arrival_id"),
-                        F.concat(F.lit("unreadable: "), F.col("reason")).alias("line")))
-    kp = url_kpis.union(file_kpis).groupBy("kind", "arrival_id").agg(F.sort_array(F.collect_list("line")).alias("kpis"))
-    sg = url_sig.union(file_sig).groupBy("kind", "arrival_id").agg(F.sort_array(F.collect_list("line")).alias("alerts"))
-    arrivals = kp.join(sg, ["kind", "arrival_id"], "full")
-    prompt = F.concat(F.lit("Summarise this new data.\n\n"), _lines(F.col("kpis")), F.lit("\n"), _lines(F.col("alerts")))
-    gen = generation.generate(arrivals.select("kind", "arrival_id", prompt.alias("prompt")), "prompt", model,
-                              ["kind", "arrival_id"])
-    out = cut_lineage(arrivals.join(gen, ["kind", "arrival_id"], "left").select(
-        "kind", "arrival_id", F.coalesce("kpis", F.array().cast("array<string>")).alias("kpis"),
-        F.coalesce("alerts", F.array().cast("array<string>")).alias("alerts"),
-        generation.after_marker(F.col("completion")).alias("summary"), "error"))
-    out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("kind").parquet(
-        scratch_dir(spark, "arrivals"))
-    return out
+    url_reports = urls.url_arrival_reports(urls.snapshot_kpis(snap), urls.snapshot_signals(snap), model)
+    parsed = cut_lineage(uploads.parse_uploads(read_table(spark, tables_dir, "upload_files")))
+    return url_reports.unionByName(folder.file_arrival_reports(parsed, model))

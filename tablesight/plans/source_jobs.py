@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesight.functions.keywords import DOMAIN_KEYWORDS
-from tablesight.operators import stats
+from tablesight.operators import arrivals
 from tablesight.functions.text import display_number_or_na, exact_mean_text
 from tablesight.sources import sinks, uploads
 from tablesight.session import read_table, scratch_dir
@@ -78,23 +78,7 @@ def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
 def file_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KPI rows of every readable file's numeric columns, each file on its own."""
     cells = uploads.read_auto(_files(spark, tables_dir))
-    return cell_kpis(cells, ["file_id"])
-
-
-def cell_kpis(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Count, mean, std, min, median, max and variability per numeric column of
-    long-form typed cells (keys..., ordinal, column_name, column_type, value)."""
-    num = cells.where(F.col("column_type").isin("bigint", "double")).select(
-        *keys, "ordinal", "column_name", F.col("value").try_cast("double").alias("value"))
-    agg = num.groupBy(*keys, "ordinal", "column_name").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-    med = stats.exact_quantiles(num.where(F.col("value").isNotNull()), [*keys, "ordinal"], [0.5]) \
-        .withColumnRenamed("q0", "median")
-    cv = stats.signed_cv(F.col("mean"), F.col("std"))
-    return (agg.join(med, [*keys, "ordinal"], "left")
-            .select(*keys, "column_name", "ordinal", "count", "mean", "std", "min", "median", "max",
-                    F.when(cv > 1, "high").when(cv < 0.1, "low").otherwise("none").alias("variability")))
+    return arrivals.cell_kpis(cells, ["file_id"])
 
 
 def infer_domain(spark: SparkSession, tables_dir: str, domains=DOMAIN_KEYWORDS) -> DataFrame:

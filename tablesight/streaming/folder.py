@@ -34,14 +34,18 @@ def _replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(path))
 
 
-def watch(spark: SparkSession, files_stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+def watch(spark: SparkSession, files_stream: DataFrame, out_dir: str, checkpoint: str,
+          chooser=None, model=None) -> None:
     """Read every newly arrived file once; write ``rows/`` (typed cells per
-    file) and ``outcomes/`` (one row per file, with the failure reason)."""
+    file) and ``outcomes/`` (one row per file, with the failure reason); with a
+    ``model`` also ``reports/`` (KPI lines, alerts and a summary per file).
+    ``chooser(file_name, content_type)`` picks the reader (default: by the
+    case-sensitive name ending)."""
+    choose = chooser or (lambda name, ctype: parsers.watcher_format(name))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         parsed_path = f"{out_dir}/parsed"
-        _replace_batch(uploads.parse_uploads(batch, lambda name, ctype: parsers.watcher_format(name)),
-                       parsed_path, batch_id)
+        _replace_batch(uploads.parse_uploads(batch, choose), parsed_path, batch_id)
         parsed = spark.read.parquet(parsed_path).where(F.col("batch_id") == batch_id).drop("batch_id")
         _replace_batch(uploads.typed_cells(parsed), f"{out_dir}/rows", batch_id)
         outcomes = (parsed.where(F.col("kind") == "outcome")
@@ -50,7 +54,23 @@ def watch(spark: SparkSession, files_stream: DataFrame, out_dir: str, checkpoint
                             F.when(F.col("status") == "ok", F.col("n_rows")).alias("n_rows"),
                             F.when(F.col("status") == "ok", F.col("n_columns")).alias("n_columns")))
         _replace_batch(outcomes, f"{out_dir}/outcomes", batch_id)
+        if model is not None:
+            _replace_batch(file_arrival_reports(parsed, model), f"{out_dir}/reports", batch_id)
 
     query = (files_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
+
+
+def file_arrival_reports(parsed: DataFrame, model) -> DataFrame:
+    """Per file: KPI lines of its numeric columns, an alert when it could not
+    be read, and a summary (see :mod:`tablesight.operators.arrivals`)."""
+    from tablesight.operators import arrivals
+
+    kpis = arrivals.cell_kpis(uploads.typed_cells(parsed), ["file_id"])
+    kpi_lines = kpis.select(F.lit("file").alias("kind"), F.col("file_id").cast("string").alias("arrival_id"),
+                            arrivals.kpi_line().alias("line"))
+    alert_lines = (parsed.where((F.col("kind") == "outcome") & (F.col("status") == "failed"))
+                   .select(F.lit("file").alias("kind"), F.col("file_id").cast("string").alias("arrival_id"),
+                           F.concat(F.lit("unreadable: "), F.col("reason")).alias("line")))
+    return arrivals.arrival_reports(kpi_lines, alert_lines, model)

@@ -102,3 +102,14 @@ def test_live_url_source_polls_every_round(spark):
             assert r.content is None and r.error
         else:
             assert bytes(r.content) in (A, B)
+
+
+def test_arrival_reports_stream_equals_batch(spark, sf001):
+    from tablesight.plans import model_jobs
+
+    def rows(df):
+        return sorted((r.kind, r.arrival_id, tuple(r.kpis), tuple(r.alerts), r.summary) for r in df.collect())
+
+    streamed = rows(model_jobs.analyze_arrivals(spark, sf001))
+    assert streamed == rows(model_jobs.analyze_arrivals_batch(spark, sf001))
+    assert {k for k, *_ in streamed} == {"url", "file"}
