@@ -168,67 +168,67 @@ def exact_quantiles(cells: DataFrame, keys: Sequence[str], probs: Sequence[float
     keys = list(keys)
     probs = [float(p) for p in probs]
     v = F.col(value)
-    sizes = cells.groupBy(*keys).agg(F.count(v).alias("__m"))
-    small_keys = sizes.where(F.col("__m") <= accuracy).select(*keys)
-    large_sizes = sizes.where(F.col("__m") > accuracy)
+    eps = 1.0 / accuracy
+    margin = 5 * eps
+    bounds = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
+    # One pass gives every group's size and its sketch; the sketch is used
+    # only for groups above ``accuracy`` values.
+    sized = cells.groupBy(*keys).agg(F.count(v).alias("__m"),
+                                     F.percentile_approx(v, bounds, accuracy).alias("__b"))
+    small_keys = sized.where(F.col("__m") <= accuracy).select(*keys)
 
     small = (cells.join(small_keys, keys, "left_semi")
              .groupBy(*keys).agg(F.percentile(v, F.array(*[F.lit(p) for p in probs])).alias("__q"))
              .select(*keys, *[F.col("__q")[i].alias(f"q{i}") for i in range(len(probs))]))
 
-    eps = 1.0 / accuracy
-    margin = 5 * eps
-    bounds = [max(0.0, p - margin) for p in probs] + [min(1.0, p + margin) for p in probs]
-    large_cells = cells.join(large_sizes.select(*keys), keys, "left_semi")
-    sketch = (large_cells.groupBy(*keys)
-              .agg(F.percentile_approx(v, bounds, accuracy).alias("__b"))
-              .join(large_sizes, keys))
     n = len(probs)
-    targets = sketch.select(*keys, "__m", F.inline(F.array(*[
+    targets = sized.where(F.col("__m") > accuracy).select(*keys, "__m", F.inline(F.array(*[
         F.struct(F.lit(i).alias("__qi"), F.lit(p).alias("__p"),
                  F.col("__b")[i].alias("__lo"), F.col("__b")[n + i].alias("__hi"))
         for i, p in enumerate(probs)])))
     targets = (targets.withColumn("__pos", F.col("__p") * (F.col("__m") - 1))
                .withColumn("__k", F.floor("__pos").cast("bigint"))
                .withColumn("__frac", F.col("__pos") - F.col("__k")))
-    tagged = large_cells.select(*keys, value).join(targets, keys)
-    below = (tagged.groupBy(*keys, "__qi")
-             .agg(F.count_if(v < F.col("__lo")).alias("__below")))
-    inside_all = tagged.where((v >= F.col("__lo")) & (v <= F.col("__hi")))
-    # Second refinement: cut each bracket into equal-width buckets, count them,
-    # and keep only the bucket(s) holding ranks k and k + 1.
+    tagged = cells.select(*keys, value).join(targets, keys).where(v <= F.col("__hi"))
+    # Cut each bracket into equal-width buckets; values below the bracket form
+    # bucket -1. Bucket counts locate ranks k and k + 1, and only the distinct
+    # values of those buckets are ranked.
     width = F.col("__hi") - F.col("__lo")
-    bucket = F.when(width > 0, F.least(F.floor((v - F.col("__lo")) / width * REFINE_BUCKETS).cast("int"),
-                                       F.lit(REFINE_BUCKETS - 1))).otherwise(F.lit(0))
-    bucketed = inside_all.withColumn("__b", bucket)
+    bucket = (F.when(v < F.col("__lo"), F.lit(-1))
+              .when(width > 0, F.least(F.floor((v - F.col("__lo")) / width * REFINE_BUCKETS).cast("int"),
+                                       F.lit(REFINE_BUCKETS - 1)))
+              .otherwise(F.lit(0)))
+    bucketed = tagged.withColumn("__b", bucket)
     wb = Window.partitionBy(*keys, "__qi").orderBy("__b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    spans = (bucketed.groupBy(*keys, "__qi", "__b").agg(F.count(F.lit(1)).alias("__bn"))
-             .join(below, [*keys, "__qi"])
-             .withColumn("__bend", F.sum("__bn").over(wb) + F.col("__below"))
+    spans = (bucketed.groupBy(*keys, "__qi", "__k", "__frac", "__b").agg(F.count(F.lit(1)).alias("__bn"))
+             .withColumn("__bend", F.sum("__bn").over(wb))
              .withColumn("__bstart", F.col("__bend") - F.col("__bn"))
-             .join(targets.select(*keys, "__qi", "__k"), [*keys, "__qi"])
-             .where((F.col("__bstart") <= F.col("__k") + 1) & (F.col("__bend") > F.col("__k")))
-             .groupBy(*keys, "__qi")
+             .where((F.col("__b") >= 0) & (F.col("__bstart") <= F.col("__k") + 1) & (F.col("__bend") > F.col("__k")))
+             .groupBy(*keys, "__qi", "__k", "__frac")
              .agg(F.min("__b").alias("__b0"), F.max("__b").alias("__b1"), F.min("__bstart").alias("__below")))
-    inside = (bucketed.join(spans, [*keys, "__qi"])
+    inside = (bucketed.join(spans.select(*keys, "__qi", "__b0", "__b1"), [*keys, "__qi"])
               .where((F.col("__b") >= F.col("__b0")) & (F.col("__b") <= F.col("__b1")))
               .groupBy(*keys, "__qi", value).count())
-    below = spans.select(*keys, "__qi", "__below")
     w = Window.partitionBy(*keys, "__qi").orderBy(value).rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
-    ranked = (inside.join(below, [*keys, "__qi"])
+    ranked = (inside.join(spans.select(*keys, "__qi", "__k", "__frac", "__below"), [*keys, "__qi"])
               .withColumn("__cum", F.sum("count").over(w) + F.col("__below"))
               .withColumn("__start", F.col("__cum") - F.col("count")))
     # value at 0-based rank r is the one with start <= r < cum
-    picked = (ranked.join(targets.select(*keys, "__qi", "__k", "__frac"), [*keys, "__qi"])
-              .groupBy(*keys, "__qi", "__frac")
-              .agg(F.max(F.when((F.col("__start") <= F.col("__k")) & (F.col("__k") < F.col("__cum")), v)).alias("__lo_v"),
-                   F.max(F.when((F.col("__start") <= F.col("__k") + 1) & (F.col("__k") + 1 < F.col("__cum")), v)).alias("__hi_v")))
-    interp = F.when(F.col("__frac") == 0, F.col("__lo_v")).otherwise(
-        (1 - F.col("__frac")) * F.col("__lo_v")
-        + F.col("__frac") * F.coalesce(F.col("__hi_v"), F.col("__lo_v")))
-    large = (picked.groupBy(*keys)
-             .agg(*[F.max(F.when(F.col("__qi") == i, interp)).alias(f"q{i}") for i in range(n)]))
+    at_k = (F.col("__start") <= F.col("__k")) & (F.col("__k") < F.col("__cum"))
+    at_k1 = (F.col("__start") <= F.col("__k") + 1) & (F.col("__k") + 1 < F.col("__cum"))
+    aggs = []
+    for i in range(n):
+        mine = F.col("__qi") == i
+        aggs += [F.max(F.when(mine & at_k, v)).alias(f"__lo{i}"), F.max(F.when(mine & at_k1, v)).alias(f"__hi{i}"),
+                 F.max(F.when(mine, F.col("__frac"))).alias(f"__f{i}")]
+    picked = ranked.groupBy(*keys).agg(*aggs)
+
+    def interp(i: int) -> Column:
+        lo, hi, frac = F.col(f"__lo{i}"), F.coalesce(F.col(f"__hi{i}"), F.col(f"__lo{i}")), F.col(f"__f{i}")
+        return F.when(frac == 0, lo).otherwise((1 - frac) * lo + frac * hi)
+
+    large = picked.select(*keys, *[interp(i).alias(f"q{i}") for i in range(n)])
     return small.unionByName(large)
 
 
