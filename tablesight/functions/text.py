@@ -87,13 +87,31 @@ def _scientific_candidate(d: Column) -> Column:
         F.regexp_replace(F.regexp_replace(s, r"e\+?", "E"), r"E0+(\d)", "E$1"), r"E-0+(\d)", "E-$1"))
 
 
+def _integral_candidate(d: Column) -> Column:
+    """For 2^53 <= |d| < 2^63 the double is an integer, held exactly by a
+    bigint. Its correctly rounded 15-, 16- and 17-digit forms are tried in
+    that order; the first that reads back to ``d`` is returned as plain
+    digits with '.0'; NULL outside that range or when none does."""
+    exact = F.when((F.abs(d) >= 2.0 ** 53) & (F.abs(d) < 2.0 ** 63), d.try_cast("bigint"))
+    dec = exact.cast("decimal(38,0)")
+    n = F.length(F.abs(exact).cast("string"))
+    options = []
+    for length in (15, 16, 17):
+        rounded = F.coalesce(*[F.when(n == nd, F.bround(dec, -(nd - length))) for nd in range(16, 20)])
+        options.append(F.when(rounded.cast("double") == d, F.concat(rounded.cast("decimal(38,0)").cast("string"),
+                                                                      F.lit(".0"))))
+    return F.coalesce(*options)
+
+
 def shortest_double_text(c: Column) -> Column:
     """Shortest decimal that reads back to the same double, at least one digit
     after the point and no exponent (``12.0``, ``317.91``, ``10000000.0``).
 
     Java's ``Double.toString`` round-trips and is usually shortest; when it
-    prints 16 or more significant digits a shorter form is searched with
-    ``%.{p}e``. Exponent forms are rewritten as plain decimals.
+    prints 16 or more significant digits, integral values below 2^63 are
+    rounded exactly from their bigint value, and other values search
+    ``%.{p}e`` for a shorter form that reads back. Exponent forms are
+    rewritten as plain decimals.
     """
     d = c.cast("double")
     java = d.cast("string")
@@ -105,6 +123,7 @@ def shortest_double_text(c: Column) -> Column:
     return (F.when(d.isNull(), F.lit(None).cast("string"))
             .when(F.isnan(d), F.lit("NaN"))
             .when(simple, java)
+            .when(sig >= 16, F.coalesce(_integral_candidate(d), rare))
             .otherwise(rare))
 
 
