@@ -22,7 +22,7 @@ named like an added column are replaced.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 
 import numpy as np
 import pyarrow as pa
@@ -131,7 +131,7 @@ def near_links(prints: DataFrame, radius: int = MAX_RADIUS) -> DataFrame:
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         left = np.empty((3, 0), np.int64)
-        for batch in _and_end(batches):
+        for batch in chain(batches, [None]):
             if batch is not None:
                 left = np.hstack([left, np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])])
             # The last shard may go on in the next batch.
@@ -147,11 +147,6 @@ def near_links(prints: DataFrame, radius: int = MAX_RADIUS) -> DataFrame:
             .mapInArrow(links, "a bigint, b bigint").distinct())
 
 
-def _and_end(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch | None]:
-    yield from batches
-    yield None
-
-
 def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", words: int = 3,
                     radius: int = MAX_RADIUS) -> DataFrame:
     """``id_col``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id that links reach."""
