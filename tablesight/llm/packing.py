@@ -35,7 +35,7 @@ from tablesight.session import cut_lineage
 CAPACITY = 2048
 GROUP_PIECES = 20_000
 PATIENCE = 20
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 END = "<|endoftext|>"
 #: How the byte-level vocabulary splits a text before merging.
 PATTERN = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""

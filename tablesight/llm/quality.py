@@ -35,7 +35,7 @@ TRAIN_DOCS = 6_000
 TRAIN_PASSAGES = 24
 SHAPES, WORDS, HIDDEN, GATES = 256, 768, 32, 16
 ENCODED_PASSAGES = 2_048
-CACHED_WORDS = 400_000
+CACHED_WORDS = 200_000
 _REPEATED, _EMPTY = SHAPES - 1, SHAPES - 2
 #: Letters become a or A, digits 9, everything beyond ASCII a letter; other characters stay.
 _SHAPE = bytes(65 if 65 <= b <= 90 else 97 if 97 <= b <= 122 or b > 127 else 57 if 48 <= b <= 57 else b for b in range(256))
