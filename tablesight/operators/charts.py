@@ -172,8 +172,8 @@ def scatter_points(p: P.TableProfile) -> DataFrame:
 
 # ---------------------------------------------------------------- time
 
-DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})$"
-DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$"
+DATE_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})\z"
+DATETIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
 
 
 def _parsed_time(c: ColumnInfo) -> Column:

@@ -26,7 +26,7 @@ MIN_SUMMARY_CHARS = 100
 def extractive_model(prompts: list[str]) -> list[str]:
     """A deterministic offline stand-in for a language model.
 
-    It answers with the informative lines of the prompt's context (the lines
+    It answers with all informative lines of the prompt's context (the lines
     after the first blank line, bullet marks removed), prefixed by the summary
     marker. It exercises the data flow -- prompts, failures, retries, markers --
     not answer quality. An empty prompt is an error, as with a real model.
@@ -39,7 +39,7 @@ def extractive_model(prompts: list[str]) -> list[str]:
         body = parts[1] if len(parts) > 1 else parts[0]
         lines = [re.sub(r"^[-*]\s*", "", ln).strip() for ln in body.splitlines()]
         lines = [ln for ln in lines if ln]
-        out.append(f"{SUMMARY_MARKER} " + " ".join(lines[:12]))
+        out.append(f"{SUMMARY_MARKER} " + " ".join(lines))
     return out
 
 

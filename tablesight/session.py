@@ -45,6 +45,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="tablesight-ckpt-")
         spark.conf.set("spark.checkpoint.dir", current)
         spark.sparkContext.setCheckpointDir(current)
@@ -72,7 +74,9 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     a scan is spread over the cluster's default parallelism so the per-row work
     after it runs in parallel. Large inputs already have more splits than
     that and are left as they are."""
-    df = spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
+    path = f"{tables_dir.rstrip('/')}/{name}.parquet"
+    spark.catalog.refreshByPath(path)  # what is cached of an earlier state of the table is computed anew
+    df = spark.read.parquet(path)
     return spread(df)
 
 

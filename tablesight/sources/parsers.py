@@ -25,6 +25,9 @@ SPREADSHEET_TYPE = "application/vnd.openxmlformats-officedocument.spreadsheetml.
 FORMAT_BY_TYPE = (("text/csv", "csv"), (SPREADSHEET_TYPE, "xlsx"), ("application/json", "json"))
 
 
+csv.field_size_limit(2**31 - 1)  # a cell may hold a whole document
+
+
 class ParseError(ValueError):
     pass
 
@@ -203,6 +206,12 @@ PARSERS = {"csv": parse_csv, "json": parse_json, "xlsx": parse_xlsx}
 
 
 def parse(fmt: str | None, content: bytes | None) -> Parsed:
+    """Parse one file; whatever a damaged file makes a parser raise is a :class:`ParseError`."""
     if fmt is None:
         raise ParseError("unknown format")
-    return PARSERS[fmt](bytes(content or b""))
+    try:
+        return PARSERS[fmt](bytes(content or b""))
+    except ParseError:
+        raise
+    except Exception as exc:
+        raise ParseError(f"damaged {fmt} file: {exc}") from exc
