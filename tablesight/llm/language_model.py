@@ -91,7 +91,16 @@ class Vocabulary:
     @classmethod
     def of(cls, counts: DataFrame) -> Vocabulary:
         total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-        rows = counts.orderBy(F.desc("n"), "word").limit(SENT_WORDS).toPandas()
+        sent = 0
+        # The least count, by steps of a twentieth, that leaves SENT_WORDS words at most.
+        step = F.floor(20 * F.log("n"))
+        least = 10**6
+        for size, at in sorted(((r["count"], r.step) for r in counts.groupBy(step.alias("step")).count().collect()),
+                               key=lambda r: -r[1]):
+            if (sent := sent + size) > SENT_WORDS:
+                break
+            least = at
+        rows = counts.filter(step >= least).toPandas().sort_values(["n", "word"], ascending=[False, True])
         words = [bytes(w) for w in rows["word"]]
         own = [w for w in words[:OUTPUTS - CLASSES] if w != END][:OUTPUTS - CLASSES - 1]
         output = {END: 0} | {w: i for i, w in enumerate(own, 1)}
