@@ -112,7 +112,7 @@ def repeated_lines(docs: DataFrame, text_col: str = "text", id_col: str = "doc_i
     lines = annotate(docs.select(id_col, text_col), suspects, "line array<binary>", keep=[id_col])
     lines = cut_lineage(lines.select(id_col, F.explode("line").alias("line")))
     holders = lines.groupBy("line").agg(F.count_distinct(F.struct(id_col)).alias("holders"), F.max(id_col).alias("keeper"))
-    repeats = holders.filter(F.col("holders") >= min_docs).drop("holders")
+    repeats = cut_lineage(holders.filter(F.col("holders") >= min_docs).drop("holders"))
     lost = lines.join(repeats, "line").filter(~F.col(id_col).eqNullSafe(F.col("keeper")))
     return lost.groupBy(id_col).agg(F.collect_set("line").alias("drop"))
 
