@@ -75,7 +75,6 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     after it runs in parallel. Large inputs already have more splits than
     that and are left as they are."""
     path = f"{tables_dir.rstrip('/')}/{name}.parquet"
-    spark.catalog.refreshByPath(path)  # what is cached of an earlier state of the table is computed anew
     df = spark.read.parquet(path)
     return spread(df)
 

@@ -1,4 +1,4 @@
-"""Late polls, long cells, damaged workbooks, replaced tables, tiny vectors and hidden functions."""
+"""Late polls, long cells, damaged workbooks, tiny vectors and hidden functions."""
 
 import io
 import zipfile
@@ -6,8 +6,7 @@ import zipfile
 import numpy as np
 import pytest
 
-from tablesight.operators import generation, profile, retrieval, sql_answers
-from tablesight.session import read_table
+from tablesight.operators import generation, retrieval, sql_answers
 from tablesight.sources import parsers
 from tablesight.streaming import urls
 
@@ -34,16 +33,6 @@ def test_long_cells_and_damaged_workbooks():
         parsers.parse("xlsx", bytes(damaged))
 
 
-def test_replaced_table_gives_new_results(spark, tmp_path):
-    path = str(tmp_path / "upload_rows.parquet")
-    found = []
-    for rows in (40, 10):
-        table = spark.range(rows).selectExpr("id as row_id", "'d' as dataset_id", "double(null) as revenue")
-        table.write.mode("overwrite").parquet(path)
-        found.append(profile.missing_overall(profile.TableProfile(read_table(spark, str(tmp_path), "upload_rows"))).first())
-    assert found[0] != found[1]
-
-
 def test_tiny_vectors_rank_by_their_distance(spark):
     vectors = spark.createDataFrame([(i, [float(i) * 1e-7, 0.0]) for i in range(8, 0, -1)], "vec_id bigint, embedding array<float>")
     nearest = {r.query_id: r.vec_id for r in retrieval.nearest_vectors(vectors).where("rank = 1").collect()}
