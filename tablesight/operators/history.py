@@ -59,9 +59,9 @@ def newest_per_dataset(entries: DataFrame, n: int) -> DataFrame:
 class AppendOnlyStore:
     """A folder of Parquet generations of entries keyed by one column.
 
-    Appends go to the current generation and skip every key ever appended
-    (kept in ``keys/``), so a replayed batch adds nothing even after retention
-    dropped some of its entries. ``rewrite`` writes a new generation (for
+    Appends go to the current generation in one write and skip every key that any
+    generation holds, so a replayed batch adds nothing, even after a crash or after
+    retention dropped some of its entries. ``rewrite`` writes a new generation (for
     retention); it becomes current once Spark has committed it, so readers
     never see a half-written store. Older generations are left in place."""
 
@@ -89,20 +89,20 @@ class AppendOnlyStore:
         return self.spark.read.schema(self.schema).parquet(path)
 
     def seen_keys(self) -> DataFrame:
-        key_type = next(c.strip().split(" ")[1] for c in self.schema.split(",") if c.strip().startswith(self.key + " "))
-        try:
-            return self.spark.read.schema(f"{self.key} {key_type}").parquet(f"{self.path}/keys")
-        except Exception:
-            return self.spark.createDataFrame([], f"{self.key} {key_type}")
+        folders = [f"{self.path}/{name}" for name in self._generations()]
+        if not folders:
+            return self.read().select(self.key)
+        return self.spark.read.schema(self.schema).parquet(*folders).select(self.key)
 
     def append(self, batch: DataFrame) -> None:
-        """Append the entries whose key was never appended (idempotent on replay)."""
+        """Append the entries whose key was never appended (idempotent on replay).
+
+        The batch is fixed first, as its keys are looked up in the folder it goes to."""
         from tablesight.session import cut_lineage
 
         cols = [c.strip().split(" ")[0] for c in self.schema.split(",")]
         new = cut_lineage(batch.select(*cols).join(self.seen_keys(), self.key, "left_anti"))
         new.write.mode("append").parquet(self.current() or f"{self.path}/gen-00001")
-        new.select(self.key).write.mode("append").parquet(f"{self.path}/keys")
 
     def rewrite(self, entries: DataFrame) -> None:
         gens = self._generations()

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablesight.operators import charts as C
 from tablesight.operators import rows as R
+from tablesight.operators import trends
 from tablesight.plans.profile_jobs import rows_profile
 
 JOBS = (
     "histogram", "density_curve", "box_stats", "bar_counts", "scatter_points",
     "detect_time_column", "sort_by_time", "time_series", "trend_direction", "chart_catalog",
     "preview", "sample_rows", "example_values", "non_null_values", "format_numbers",
-    "row_text", "row_text_sparse",
+    "row_text", "row_text_sparse", "monthly_trends", "change_drivers",
 )
 
 
@@ -82,3 +83,11 @@ def row_text(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def row_text_sparse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.row_text(rows_profile(spark, tables_dir), sparse=True)
+
+
+def monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.monthly_means(rows_profile(spark, tables_dir))
+
+
+def change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return trends.change_drivers(rows_profile(spark, tables_dir))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tablesight import schema
 from tablesight.operators import profile as P
+from tablesight.operators.trends import normalised
 from tablesight.session import read_table
 
 ROWS_TABLE = "upload_rows"
@@ -22,7 +23,7 @@ JOBS = (
     "high_variability", "skewed_columns", "distribution_shape", "variability_class",
     "describe_numeric", "approx_quartiles", "financial_metrics", "kpi_table",
     "correlation_matrix", "strong_pairs", "redundant_pairs", "id_columns", "high_cardinality",
-    "low_variance", "null_heavy", "quality_signals", "profile_report", "segment_kpis",
+    "low_variance", "null_heavy", "quality_signals", "profile_report", "segment_kpis", "segment_signals",
 )
 
 
@@ -142,3 +143,22 @@ def segment_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = rows.withColumn("segment", F.coalesce(F.lower(F.trim("region")), F.lit("(none)"))).drop("region")
     p = P.TableProfile(rows, schema.RowsLayout(by=("dataset_id", "segment"), row_id="row_id"))
     return P.kpi_table(p)
+
+
+def segment_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality signals of every region segment of a dataset, each judged as a table
+    of its own; ``dataset_wide`` tells those the whole dataset shows as well.
+
+    Inside, a segment's key is its name after a mark, and a missing region is the
+    empty key, so that missing regions meet in joins as well."""
+    whole = rows_profile(spark, tables_dir)
+    key = F.coalesce(F.concat(F.lit("="), normalised(F.col("region"))), F.lit(""))
+    segments = P.TableProfile(whole.rows.withColumn("segment", key).drop("region"),
+                              schema.RowsLayout(by=("dataset_id", "segment"), row_id="row_id"))
+    found, wide = P.quality_signals(segments).alias("s"), P.quality_signals(whole).alias("w")
+    same = F.lit(True)
+    for name in ("dataset_id", "signal", "column_name", "other_column"):
+        same = same & F.col(f"s.{name}").eqNullSafe(F.col(f"w.{name}"))
+    return found.join(wide, same, "left").select(
+        "s.dataset_id", F.when(F.col("s.segment") != "", F.substr("s.segment", F.lit(2))).alias("segment"), "s.position",
+        "s.signal", "s.column_name", "s.other_column", "s.value", F.col("w.signal").isNotNull().alias("dataset_wide"))

@@ -3,18 +3,21 @@ and domain inference, and the sinks that write tables and reports."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesight.functions.keywords import DOMAIN_KEYWORDS
-from tablesight.operators import arrivals
 from tablesight.functions.text import display_number_or_na, exact_mean_text
-from tablesight.sources import sinks, uploads
-from tablesight.session import read_table, scratch_dir
+from tablesight.operators import arrivals, file_tables
+from tablesight.session import cut_lineage, path_exists, read_table, scratch_dir
+from tablesight.sources import remote, sinks, uploads
 
 JOBS = (
     "read_csv", "read_json", "read_workbooks", "read_auto", "read_text", "ingest_uploads",
-    "file_kpis", "infer_domain", "write_csv", "write_reports", "export_reports",
+    "file_kpis", "infer_domain", "write_csv", "write_reports", "export_reports", "read_urls", "schema_changes",
+    "combine_uploads",
 )
 
 
@@ -46,25 +49,33 @@ def ingest(spark: SparkSession, files: DataFrame, target: str) -> DataFrame:
     """Load every file into ``target``: typed cells partitioned by dataset under
     ``rows/``, failed files with their reason under ``quarantine/`` and one
     outcome row per file under ``outcomes/``. Files already in ``outcomes/``
-    are skipped, so a rerun loads no file twice. Returns the outcomes."""
-    outcomes_path, rows_path, quarantine_path = f"{target}/outcomes", f"{target}/rows", f"{target}/quarantine"
-    try:
-        done = spark.read.parquet(outcomes_path).select("file_id")
-        files = files.join(done, "file_id", "left_anti")
-    except Exception:
-        pass
+    are skipped, so a rerun loads no file twice. Returns the outcomes.
+
+    Everything carries the id of its load, and the outcomes are written last: what
+    a load wrote before it broke off stays unseen by :func:`loaded` and is loaded
+    anew."""
+    outcomes_path, load_id = f"{target}/outcomes", uuid.uuid4().hex
+    if path_exists(spark, f"{outcomes_path}/_SUCCESS"):
+        files = files.join(spark.read.parquet(outcomes_path).select("file_id"), "file_id", "left_anti")
     staged = scratch_dir(spark, "parsed")
     uploads.parse_uploads(files).write.parquet(staged)
     parsed = spark.read.parquet(staged)
-    outcome = uploads.file_outcomes(files, parsed)
+    outcome = uploads.file_outcomes(files, parsed).withColumn("load_id", F.lit(load_id))
     cells = uploads.typed_cells(parsed).join(files.select("file_id", "dataset_id"), "file_id")
-    cells.write.mode("append").partitionBy("dataset_id").parquet(rows_path)
-    outcome.where(F.col("status") == "failed").join(files.select("file_id", "file_name", "content"), "file_id") \
-        .write.mode("append").parquet(quarantine_path)
+    (cells.withColumn("load_id", F.lit(load_id))
+     .write.mode("append").partitionBy("load_id", "dataset_id").parquet(f"{target}/rows"))
+    (outcome.where(F.col("status") == "failed").join(files.select("file_id", "file_name", "content"), "file_id")
+     .write.mode("append").parquet(f"{target}/quarantine"))
     outcome.write.mode("append").parquet(outcomes_path)
     return spark.read.parquet(outcomes_path)
 
 
+def loaded(spark: SparkSession, target: str, name: str) -> DataFrame:
+    """``rows`` or ``quarantine`` of the loads that were finished."""
+    finished = spark.read.parquet(f"{target}/outcomes").select("load_id").distinct()
+    return spark.read.parquet(f"{target}/{name}").join(finished, "load_id", "left_semi")
+
+
 def ingest_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = scratch_dir(spark, "ingest")
     files = _files(spark, tables_dir)
@@ -83,7 +94,7 @@ def file_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def infer_domain(spark: SparkSession, tables_dir: str, domains=DOMAIN_KEYWORDS) -> DataFrame:
     """Business domain of every readable file from keywords in its column names."""
-    parsed = uploads.parse_uploads(_files(spark, tables_dir))
+    parsed = cut_lineage(uploads.parse_uploads(_files(spark, tables_dir)).where(F.col("kind") != "cell"))
     readable = parsed.where((F.col("kind") == "outcome") & (F.col("status") == "ok")).select("file_id")
     headers = parsed.where(F.col("kind") == "header").select("file_id", F.lower("column_name").alias("name"))
     keywords = F.array(*[F.struct(F.lit(i).alias("d_order"), F.lit(d).alias("domain"), F.lit(k).alias("keyword"))
@@ -144,6 +155,37 @@ def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
            .select("analysis_id", "dataset_id", summary_html.alias("summary_html"),
                    F.coalesce("kpi_lines", F.array().cast("array<string>")).alias("kpi_lines")))
     out = out.withColumn("html", sinks.html_document(F.col("analysis_id"), F.col("summary_html"), F.col("kpi_lines")))
-    path = scratch_dir(spark, "html")
-    sinks.write_text_reports(out, path, ["analysis_id"], "html")
+    sinks.write_files(out.select(F.concat("analysis_id", F.lit(".html")).alias("name"), "html"), scratch_dir(spark, "html"))
     return out
+
+
+def read_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recorded response as a table, one row per cell; what did not answer or
+    holds no table is one row with the error."""
+    status = F.col("http_status")
+    error = (F.when(status.isNull(), "no response")
+             .when(status != 200, F.concat(F.lit("HTTP "), status.cast("string"))))
+    responses = read_table(spark, tables_dir, "url_responses").select(
+        "url", "http_status", "content_type", F.col("body").alias("content"), error.alias("error"))
+    return remote.parse_responses(responses)
+
+
+def schema_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each upload's columns differ from those of the dataset's upload before it."""
+    files = _files(spark, tables_dir)
+    return file_tables.schema_changes(files, cut_lineage(uploads.file_columns(uploads.parse_uploads(files))))
+
+
+def combine_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stack the uploads that have the same columns into one table each, written
+    with each row's file under ``rows/``; files that join none are listed with the
+    reason under ``left_out/``. Returns what every combined column holds."""
+    files, target = _files(spark, tables_dir), scratch_dir(spark, "combined")
+    parsed = cut_lineage(uploads.parse_uploads(files).where(F.col("kind") == "cell"))
+    columns = cut_lineage(uploads.file_columns(parsed))
+    chosen = cut_lineage(file_tables.files_to_combine(files, columns))
+    rows = file_tables.combined_rows(parsed, chosen)
+    (rows.withColumn("table_id", F.sha2("table_columns", 256))
+     .write.partitionBy("table_id").parquet(f"{target}/rows"))
+    chosen.where(F.col("reason").isNotNull()).select("file_id", "reason").write.parquet(f"{target}/left_out")
+    return file_tables.combined_columns(columns, chosen)

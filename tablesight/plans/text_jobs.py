@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablesight.functions import rules
 from tablesight.operators import digests, history, retrieval
 from tablesight.operators import rows as R
+from tablesight.operators import trends
 from tablesight.plans.profile_jobs import rows_profile
 from tablesight.session import read_table, scratch_dir
 
@@ -16,7 +17,7 @@ JOBS = (
     "route_questions", "tag_goals", "clean_completions", "highlight_periods", "stats_digest",
     "schema_digest", "append_sessions", "append_feedback", "recent_sessions", "session_digest",
     "list_analyses", "get_analyses", "save_analyses", "nearest_rows", "retrieval_context",
-    "embed_text", "index_rows",
+    "embed_text", "index_rows", "stale_analyses",
 )
 
 
@@ -120,7 +121,8 @@ def retrieval_context(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def question_context(questions: DataFrame, p, k: int = retrieval.DEFAULT_K) -> DataFrame:
-    texts = R.row_text(p)
+    texts = R.row_text(p).join(questions.where(F.col("question").isNotNull()).select("dataset_id").distinct(),
+                               "dataset_id", "left_semi")
     cands = texts.select("dataset_id", F.col("row_id").alias("cand_id"), F.col("row_id").alias("cand_order"),
                          retrieval.hashed_bag_of_words(F.col("text")).alias("vec"), F.col("text").alias("payload"))
     qs = (questions.where(F.col("question").isNotNull())
@@ -156,3 +158,8 @@ def index_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = scratch_dir(spark, "vectors")
     vectors.write.partitionBy("dataset_id").parquet(path)
     return spark.read.schema("row_id bigint, text string, embedding array<float>, dataset_id string").parquet(path)
+
+
+def stale_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Saved analyses to run again, as their dataset got rows since."""
+    return trends.overtaken_analyses(read_table(spark, tables_dir, "analyses"), read_table(spark, tables_dir, "upload_rows"))

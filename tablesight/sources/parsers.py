@@ -35,7 +35,7 @@ class ParseError(ValueError):
 @dataclass
 class Parsed:
     header: list[str | None]
-    rows: list[list[str | None]]   # each row padded / cut to the header width
+    rows: list[list[str | None]]   # each row at least as wide as the header
 
 
 def format_of(file_name: str | None, content_type: str | None) -> str | None:
@@ -44,10 +44,8 @@ def format_of(file_name: str | None, content_type: str | None) -> str | None:
     for ext in ("csv", "xlsx", "json"):
         if name.endswith("." + ext):
             return ext
-    for ctype, fmt in FORMAT_BY_TYPE:
-        if content_type == ctype:
-            return fmt
-    return None
+    plain_type = (content_type or "").split(";")[0].strip().lower()  # without its charset
+    return dict(FORMAT_BY_TYPE).get(plain_type)
 
 
 def watcher_format(file_name: str | None) -> str:
@@ -70,11 +68,8 @@ def _text(content: bytes) -> str:
     return text[1:] if text.startswith("\ufeff") else text
 
 
-def _fit(row: list, width: int) -> list:
-    return (row + [None] * width)[:width]
-
-
 def parse_csv(content: bytes) -> Parsed:
+    """Short rows miss their last cells; long rows keep the cells beyond the header."""
     text = _text(content)
     try:
         records = [r for r in csv.reader(io.StringIO(text, newline=""), strict=True) if r]
@@ -84,7 +79,7 @@ def parse_csv(content: bytes) -> Parsed:
         raise ParseError("no header")
     header = records[0]
     width = len(header)
-    rows = [_fit([None if v in NA_TOKENS else v for v in r], width) for r in records[1:]]
+    rows = [[None if v in NA_TOKENS else v for v in r] + [None] * (width - len(r)) for r in records[1:]]
     return Parsed(header, rows)
 
 

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesight.session import cut_lineage
 from tablesight.sources import parsers, uploads
 
 Fetcher = Callable[[str], tuple[int, str | None, bytes | None]]
@@ -56,7 +57,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     good = keyed.where((F.col("http_status") == 200) & F.col("content").isNotNull())
     files = good.select("file_id", F.regexp_extract("url", r"([^/?#]*)(?:[?#].*)?$", 1).alias("file_name"),
                         "content_type", "content")
-    parsed = uploads.parse_uploads(files, parsers.format_of)
+    parsed = cut_lineage(uploads.parse_uploads(files, parsers.format_of))
     cells = uploads.typed_cells(parsed).join(keyed.select("file_id", "url", "http_status"), "file_id")
     failed_parse = (parsed.where((F.col("kind") == "outcome") & (F.col("status") == "failed"))
                     .select("file_id", F.col("reason").alias("error")))

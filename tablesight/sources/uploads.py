@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablesight.session import cut_lineage
 from tablesight.sources import parsers
 
 # Every parse yields one 'outcome' row per file, one 'header' row per column
@@ -49,8 +50,8 @@ def _parse_files(chooser: Callable[[str | None, str | None], str | None]):
                     out.append((rec.file_id, "header", fmt, "ok", None, 0, j + 1, name, None, None, None))
                 for i, row in enumerate(table.rows):
                     for j, value in enumerate(row):
-                        out.append((rec.file_id, "cell", fmt, "ok", None, i + 1, j + 1, table.header[j], value,
-                                    None, None))
+                        name = table.header[j] if j < width else None
+                        out.append((rec.file_id, "cell", fmt, "ok", None, i + 1, j + 1, name, value, None, None))
                     if len(out) >= CHUNK_CELLS:
                         yield pd.DataFrame(out, columns=_COLUMNS)
                         out = []
@@ -65,34 +66,40 @@ def parse_uploads(files: DataFrame, chooser=parsers.format_of) -> DataFrame:
     return src.mapInPandas(_parse_files(chooser), PARSED_SCHEMA)
 
 
-def typed_cells(parsed: DataFrame) -> DataFrame:
-    """Cells with the inferred type of their column: bigint if every non-NULL
-    value is an integer, else double if every one is a number, else string
-    (an all-NULL column is double)."""
-    cells = parsed.where(F.col("kind") == "cell")
+def file_columns(parsed: DataFrame) -> DataFrame:
+    """One row per file and column that has cells: its name, number of present
+    values, last row and inferred type: bigint if every non-NULL value is an
+    integer, else double if every one is a number, else string (an all-NULL
+    column is double)."""
     v = F.col("value")
-    types = (cells.groupBy("file_id", "ordinal")
-             .agg(F.count_if(v.isNotNull() & ~v.rlike(INT_PATTERN)).alias("__not_int"),
-                  F.count_if(v.isNotNull() & ~v.rlike(NUMBER_PATTERN)).alias("__not_num"),
-                  F.count(v).alias("__present")))
-    column_type = (F.when(F.col("__present") == 0, "double")
+    columns = (parsed.where(F.col("kind") == "cell").groupBy("file_id", "ordinal")
+               .agg(F.first("column_name").alias("column_name"),
+                    F.count_if(v.isNotNull() & ~v.rlike(INT_PATTERN)).alias("__not_int"),
+                    F.count_if(v.isNotNull() & ~v.rlike(NUMBER_PATTERN)).alias("__not_num"),
+                    F.count(v).alias("n_values"), F.max("row_no").alias("last_row")))
+    column_type = (F.when(F.col("n_values") == 0, "double")
                    .when(F.col("__not_int") == 0, "bigint")
                    .when(F.col("__not_num") == 0, "double")
                    .otherwise("string"))
-    types = types.select("file_id", "ordinal", column_type.alias("column_type"))
-    return (cells.join(types, ["file_id", "ordinal"])
+    return columns.select("file_id", "ordinal", "column_name", column_type.alias("column_type"), "n_values", "last_row")
+
+
+def typed_cells(parsed: DataFrame) -> DataFrame:
+    """Cells with the inferred type of their column (see :func:`file_columns`)."""
+    types = file_columns(parsed).select("file_id", "ordinal", "column_type")
+    return (parsed.where(F.col("kind") == "cell").join(types, ["file_id", "ordinal"])
             .select("file_id", "format", "row_no", "ordinal", "column_name", "column_type", "value"))
 
 
 def read_format(files: DataFrame, fmt: str) -> DataFrame:
     """Long-form cells of the files whose lower-cased name ends in ``.fmt``."""
     chosen = files.where(F.lower("file_name").endswith("." + fmt))
-    cells = typed_cells(parse_uploads(chosen, lambda name, ctype: fmt))
+    cells = typed_cells(cut_lineage(parse_uploads(chosen, lambda name, ctype: fmt)))  # parsed once, read twice
     return cells.select("file_id", "row_no", "ordinal", "column_name", "column_type", "value")
 
 
 def read_auto(files: DataFrame) -> DataFrame:
-    return typed_cells(parse_uploads(files))
+    return typed_cells(cut_lineage(parse_uploads(files)))
 
 
 def read_text(files: DataFrame) -> DataFrame:
