@@ -35,10 +35,12 @@ def _replace_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def watch(spark: SparkSession, files_stream: DataFrame, out_dir: str, checkpoint: str,
-          chooser=None, model=None) -> None:
+          chooser=None, model=None, trigger: dict | None = None) -> None:
     """Read every newly arrived file once; write ``rows/`` (typed cells per
     file) and ``outcomes/`` (one row per file, with the failure reason); with a
     ``model`` also ``reports/`` (KPI lines, alerts and a summary per file).
+    By default it stops at the end of the available files; with a ``trigger`` (for
+    example ``{"processingTime": "1 minute"}``) it runs until the query is stopped.
     ``chooser(file_name, content_type)`` picks the reader (default: by the
     case-sensitive name ending)."""
     choose = chooser or (lambda name, ctype: parsers.watcher_format(name))
@@ -58,7 +60,7 @@ def watch(spark: SparkSession, files_stream: DataFrame, out_dir: str, checkpoint
             _replace_batch(file_arrival_reports(parsed, model), f"{out_dir}/reports", batch_id)
 
     query = (files_stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
+             .trigger(**(trigger or {"availableNow": True})).start())
     query.awaitTermination()
 
 

@@ -1,100 +1,54 @@
-"""A streaming source that polls URLs: each micro-batch is one polling round.
+"""A stream that polls URLs: each micro-batch is one polling round.
 
-Register it once per session and read it like any stream::
+    polls = poll_urls(spark, ["https://a.example/x.csv", "https://b.example/y.csv"])
+    urls.monitor(spark, polls, out_dir, checkpoint, trigger={"processingTime": "1 minute"})
 
-    register_url_source(spark)
-    polls = (spark.readStream.format("url_polls")
-             .option("urls", "https://a/x.csv,https://b/y.csv")
-             .option("urls_per_partition", "50")
-             .load())
-    query = urls.monitor(spark, polls, out_dir, checkpoint)   # or any sink
-
-With ``trigger(processingTime="60 seconds")`` every URL is fetched once a
-minute. URLs are split across partitions, so many URLs are fetched in
-parallel; a failed fetch is a row (status and error), never a failed batch.
-The offset is the round number, kept in the query's checkpoint, so a restart
-continues with the next round.
+Every trigger fetches every URL once. The URLs are spread over tasks, so many are
+fetched in parallel; a failed fetch is a row (status and error), never a failed
+batch. The round's number comes from Spark's micro-batch counter source, whose
+offset is in the query's checkpoint, so a restart goes on with the next round.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import hashlib
-import urllib.error
-import urllib.request
+from collections.abc import Iterator, Sequence
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
+from tablesight.sources.remote import Fetcher, http_fetcher
 
 POLL_SOURCE_SCHEMA = ("poll_id bigint, url string, poll_seq bigint, polled_at timestamp_ntz, "
                       "received_at timestamp_ntz, http_status int, content binary, error string")
 
 
-class _Round(InputPartition):
-    def __init__(self, round_no: int, urls: list[str]):
-        self.round_no = round_no
-        self.urls = urls
-
-
-def _fetch(url: str, timeout: float):
-    try:
-        with urllib.request.urlopen(url, timeout=timeout) as resp:
-            status = getattr(resp, "status", None) or 200
-            return status, resp.read(), None
-    except urllib.error.HTTPError as exc:
-        return exc.code, None, f"HTTP {exc.code}"
-    except Exception as exc:
-        return None, None, f"{type(exc).__name__}: {exc}"
-
-
-def _poll_id(url: str, seq: int) -> int:
-    digest = hashlib.sha256(f"{url}\u0000{seq}".encode()).digest()
-    return int.from_bytes(digest[:8], "big", signed=True)
-
-
-class UrlPollStreamReader(DataSourceStreamReader):
-    def __init__(self, options: dict):
-        self.urls = [u.strip() for u in options.get("urls", "").split(",") if u.strip()]
-        self.per_partition = int(options.get("urls_per_partition", "50"))
-        self.timeout = float(options.get("timeout_seconds", "30"))
-        self.round = 0
-
-    def initialOffset(self) -> dict:
-        return {"round": 0}
-
-    def latestOffset(self) -> dict:
-        self.round += 1
-        return {"round": self.round}
-
-    def partitions(self, start: dict, end: dict):
-        parts = []
-        for round_no in range(int(start["round"]) + 1, int(end["round"]) + 1):
-            for i in range(0, len(self.urls), self.per_partition):
-                parts.append(_Round(round_no, self.urls[i:i + self.per_partition]))
-        return parts
-
-    def read(self, partition: _Round):
-        for url in partition.urls:
-            polled = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            status, body, error = _fetch(url, self.timeout)
-            received = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-            yield (_poll_id(url, partition.round_no), url, partition.round_no, polled, received, status, body, error)
-
-    def commit(self, end: dict) -> None:
-        self.round = max(self.round, int(end["round"]))
-
-
-class UrlPollDataSource(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "url_polls"
-
-    def schema(self) -> str:
-        return POLL_SOURCE_SCHEMA
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return UrlPollStreamReader(self.options)
-
-
-def register_url_source(spark: SparkSession) -> None:
-    spark.dataSource.register(UrlPollDataSource)
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+
+
+def _fetch_all(fetcher: Fetcher):
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for poll in pdf.itertuples(index=False):
+                polled, status, body, error = _now(), None, None, None
+                try:
+                    status, _, body = fetcher(poll.url)
+                    error = None if status == 200 else f"HTTP {status}"
+                except Exception as exc:
+                    error = f"{type(exc).__name__}: {exc}"
+                row = (poll.poll_id, poll.url, poll.poll_seq, polled, _now(), status, body, error)
+                yield pd.DataFrame([row], columns=[c.split()[0] for c in POLL_SOURCE_SCHEMA.split(", ")])
+    return run
+
+
+def poll_urls(spark: SparkSession, urls: Sequence[str], urls_per_task: int = 50,
+              fetcher: Fetcher | None = None) -> DataFrame:
+    """A stream with one row per URL and round."""
+    rounds = (spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).option("numPartitions", 1).load()
+              .select((F.col("value") + 1).alias("poll_seq")))
+    due = (rounds.select("poll_seq", F.explode(F.array(*[F.lit(url) for url in urls])).alias("url"))
+           .select(F.xxhash64("url", "poll_seq").alias("poll_id"), "url", "poll_seq"))
+    tasks = -(-len(urls) // urls_per_task)
+    return due.repartition(tasks).mapInPandas(_fetch_all(fetcher or http_fetcher()), POLL_SOURCE_SCHEMA)

@@ -64,6 +64,24 @@ def test_any_arrival_order_gives_the_batch_result(spark):
     assert [s for u, s, _ in expected if u == "u1"] == [1, 2, 4, 7, 8]
 
 
+def test_late_and_missing_polls(spark):
+    """Poll 3 never comes, and poll 2 comes last: it parts polls 1 and 4, which had
+    looked like one content, so 4 becomes a change with the rows its content had."""
+    out = run_stream(spark, [[poll(1, "u", 1, A), poll(4, "u", 4, A)], [poll(5, "u", 5, B)], [poll(2, "u", 2, B)]])
+    assert sorted(r.poll_seq for r in urls.read_output(spark, out, "changes").collect()) == [1, 2, 4, 5]
+    rows = urls.read_output(spark, out, "snapshots").collect()
+    assert sorted((r.poll_seq, r.item) for r in rows) == [(s, i) for s in (1, 2, 4, 5) for i in ("desk", "lamp")]
+    drift = urls.snapshot_drift(urls.read_output(spark, out, "changes"), urls.read_output(spark, out, "kpis"))
+    moved = {(r.previous_poll_seq, r.poll_seq): r.count_delta for r in drift.where("column_name = 'price'").collect()}
+    assert moved == {(1, 2): -1, (2, 4): 1, (4, 5): -1}
+
+
+def test_late_poll_takes_back_a_change(spark):
+    out = run_stream(spark, [[poll(1, "u", 1, A), poll(3, "u", 3, B)], [poll(2, "u", 2, B)]])
+    for name in ("changes", "snapshots", "kpis"):
+        assert {r.poll_seq for r in urls.read_output(spark, out, name).collect()} == {1, 2}
+
+
 def test_snapshot_rows_and_kpis(spark):
     out = run_stream(spark, [[poll(1, "u", 1, B)]])
     rows = sorted((r.line_no, str(r.date), r.item, r.price, r.stock)
@@ -78,25 +96,24 @@ def test_live_url_source_polls_every_round(spark):
     import pathlib
     import time
 
-    from tablesight.streaming.url_source import register_url_source
+    from tablesight.streaming.url_source import poll_urls
 
     folder = pathlib.Path(tempfile.mkdtemp(prefix="served-"))
     (folder / "a.csv").write_bytes(A)
     (folder / "b.csv").write_bytes(B)
     url_list = [f"file://{folder}/a.csv", f"file://{folder}/b.csv", f"file://{folder}/missing.csv"]
-    register_url_source(spark)
-    polls = (spark.readStream.format("url_polls").option("urls", ",".join(url_list))
-             .option("urls_per_partition", "2").load())
     out, ckpt = tempfile.mkdtemp(prefix="live-"), tempfile.mkdtemp(prefix="live-ckpt-")
-    query = (polls.writeStream.format("parquet").option("checkpointLocation", ckpt)
-             .trigger(processingTime="1 second").start(out))
-    deadline = time.time() + 90
-    while time.time() < deadline and len(query.recentProgress) < 3:
-        time.sleep(1)
-    query.stop()
+    for _ in range(2):                          # the second run is a restart
+        query = (poll_urls(spark, url_list, urls_per_task=2).writeStream.format("parquet")
+                 .option("checkpointLocation", ckpt).trigger(processingTime="1 second").start(out))
+        deadline = time.time() + 90
+        while time.time() < deadline and len(query.recentProgress) < 3:
+            time.sleep(1)
+        query.stop()
     landed = spark.read.parquet(out).collect()
     rounds = {r.poll_seq for r in landed}
-    assert len(rounds) >= 2
+    assert len(rounds) >= 4 and rounds == set(range(1, max(rounds) + 1))
+    assert len({(r.url, r.poll_seq) for r in landed}) == len(landed)
     for r in landed:
         if r.url.endswith("missing.csv"):
             assert r.content is None and r.error
