@@ -31,11 +31,14 @@ LOW_STD = 1e-3                # sample std below: low variance
 NULL_HEAVY_SHARE = 0.5        # missing share above: null-heavy
 
 
-def _keep(df: DataFrame) -> DataFrame:
-    """Keep a small shared aggregate (one row per dataset and column or pair)
-    in memory so every rule that reads it within a job computes it once. It is
-    recomputed from lineage if an executor holding it is lost."""
-    return df.persist()
+_with_kept_aggregates: list[TableProfile] = []
+
+
+def release_all() -> None:
+    """Drop the aggregates of every profile, so that a job which starts now sees its
+    table as it is now. Results not computed yet stay right; they just compute anew."""
+    for profile in list(_with_kept_aggregates):
+        profile.release()
 
 
 class TableProfile:
@@ -49,9 +52,17 @@ class TableProfile:
         self.numeric = [c for c in self.columns if c.kind == NUMBER]
         self.text = [c for c in self.columns if c.kind == TEXT]
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Keep a small shared aggregate (one row per dataset and column or pair)
+        in memory so every rule that reads it within a job computes it once. It is
+        recomputed from lineage if an executor holding it is lost."""
+        if self not in _with_kept_aggregates:
+            _with_kept_aggregates.append(self)
+        return df.persist()
+
     @cached_property
     def stats(self) -> DataFrame:
-        return _keep(stats.column_stats(self.rows, self.layout, self.columns))
+        return self._keep(stats.column_stats(self.rows, self.layout, self.columns))
 
     @cached_property
     def numeric_stats(self) -> DataFrame:
@@ -62,12 +73,12 @@ class TableProfile:
         freq = stats.value_frequencies(self.rows, self.layout, self.columns)
         counts = freq.groupBy(*self.by, "column_name", "ordinal").agg(F.count(F.lit(1)).alias("ndv"))
         shape = self.stats.select(*self.by, "column_name", "ordinal", "kind", "n_rows")
-        return _keep(shape.join(counts, [*self.by, "column_name", "ordinal"], "left")
+        return self._keep(shape.join(counts, [*self.by, "column_name", "ordinal"], "left")
                      .withColumn("ndv", F.coalesce("ndv", F.lit(0)).cast("bigint")))
 
     @cached_property
     def pairs(self) -> DataFrame:
-        return _keep(stats.pair_correlations(self.rows, self.layout, self.numeric))
+        return self._keep(stats.pair_correlations(self.rows, self.layout, self.numeric))
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -76,7 +87,7 @@ class TableProfile:
     @cached_property
     def quartiles(self) -> DataFrame:
         q = stats.exact_quantiles(self.cells, [*self.by, "column_name"], [0.25, 0.5, 0.75])
-        return _keep(q.select(*self.by, "column_name", F.col("q0").alias("q1"),
+        return self._keep(q.select(*self.by, "column_name", F.col("q0").alias("q1"),
                               F.col("q1").alias("median"), F.col("q2").alias("q3")))
 
     @cached_property
@@ -93,6 +104,8 @@ class TableProfile:
             if name in self.__dict__:
                 self.__dict__.pop(name).unpersist()
         self.__dict__.pop("numeric_stats", None)
+        if self in _with_kept_aggregates:
+            _with_kept_aggregates.remove(self)
 
 
 # ---------------------------------------------------------------- shape / missing

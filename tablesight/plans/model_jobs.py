@@ -232,10 +232,9 @@ def full_analysis(spark: SparkSession, tables_dir: str, datasets: list[str] | No
     """Profile, KPIs, chart data, quality signals, summary and alert summary of
     every dataset (or of ``datasets`` only) as ordered report lines:
     dataset_id, section, position, text."""
-    rows = read_table(spark, tables_dir, ROWS_TABLE)
+    p = rows_profile(spark, tables_dir)
     if datasets is not None:
-        rows = rows.where(F.col("dataset_id").isin(list(datasets)))
-    p = P.TableProfile(rows)
+        p = P.TableProfile(p.rows.where(F.col("dataset_id").isin(list(datasets))))
     kpis = P.kpi_table(p)
     sections = [
         P.profile_report(p).select("dataset_id", F.lit(1).alias("s"), F.lit("profile").alias("section"),
@@ -292,6 +291,7 @@ def goal_reports(spark: SparkSession, tables_dir: str, model=generation.extracti
     goals = read_table(spark, tables_dir, "goals")
     tagged = goals.select("goal_id", "dataset_id", "goal", "user_feedback", "created_at",
                           F.posexplode(rules.goal_steps(F.col("goal"))).alias("step_no", "step"))
+    shape = P.table_shape(rows_profile(spark, tables_dir))
     full = full_analysis(spark, tables_dir, model=model)
     section_of = {"eda": "profile", "charts": "charts", "summary": "summary", "kpi": "kpis", "qa": "signals"}
     mapping = F.create_map(*[x for k, v in section_of.items() for x in (F.lit(k), F.lit(v))])
@@ -304,7 +304,6 @@ def goal_reports(spark: SparkSession, tables_dir: str, model=generation.extracti
                                                     F.coalesce("body", F.lit("(no data for this section)"))).alias("part")))
     reports = (parts.groupBy("goal_id").agg(F.sort_array(F.collect_list(F.struct("step_no", "part"))).alias("__p"))
                .select("goal_id", F.array_join(F.transform("__p", lambda e: e["part"]), "\n\n").alias("report")))
-    shape = P.table_shape(rows_profile(spark, tables_dir))
     entries = (goals.join(shape, "dataset_id", "left").select(
         F.concat(F.lit("goal-"), F.col("goal_id").cast("string")).alias("session_id"), "dataset_id",
         F.col("created_at").alias("ts"), F.coalesce("goal", F.lit("N/A")).alias("goal"),

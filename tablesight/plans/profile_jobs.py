@@ -28,6 +28,8 @@ JOBS = (
 
 
 def rows_profile(spark: SparkSession, tables_dir: str) -> P.TableProfile:
+    """The profile a job starts from; what earlier jobs kept in memory is dropped."""
+    P.release_all()
     return P.TableProfile(read_table(spark, tables_dir, ROWS_TABLE), schema.DATASETS)
 
 
@@ -139,7 +141,7 @@ def segment_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The KPI table of every (dataset, region) segment. Region spellings are
     normalised (trimmed, lower-cased) so 'North', 'north ' and 'NORTH' are one
     segment; rows without a region form their own segment."""
-    rows = read_table(spark, tables_dir, ROWS_TABLE)
+    rows = rows_profile(spark, tables_dir).rows
     rows = rows.withColumn("segment", F.coalesce(F.lower(F.trim("region")), F.lit("(none)"))).drop("region")
     p = P.TableProfile(rows, schema.RowsLayout(by=("dataset_id", "segment"), row_id="row_id"))
     return P.kpi_table(p)
