@@ -11,7 +11,7 @@ WITH c AS (
            CASE WHEN regexp_full_match(order_date, '\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}') THEN try_strptime(order_date, '%Y-%m-%d %H:%M:%S') END) AS TIMESTAMP)
          ELSE load_time END AS ts
   FROM upload_rows u JOIN c USING (dataset_id)
-), c AS (
+), split AS (
   SELECT dataset_id, CAST(date_trunc('month', ts) AS DATE) AS month, units::DOUBLE AS units, revenue, cost,
          unnest(['region', 'product', 'channel']) AS dimension,
          unnest([lower(trim(region)), lower(trim(product)), lower(trim(channel))]) AS value
@@ -19,7 +19,7 @@ WITH c AS (
 ), s AS (
   SELECT dataset_id, month, dimension, value, measure, coalesce(sum(v) FILTER (NOT isnan(v)), 0) AS total
   FROM (SELECT dataset_id, month, dimension, value, unnest(['units', 'revenue', 'cost']) AS measure,
-               unnest([units, revenue, cost]) AS v FROM c) GROUP BY ALL
+               unnest([units, revenue, cost]) AS v FROM split) GROUP BY ALL
 ), k AS (SELECT DISTINCT dataset_id, month FROM s), both_months AS (
   SELECT k.dataset_id, k.month FROM k JOIN k b ON b.dataset_id = k.dataset_id AND b.month + INTERVAL 1 MONTH = k.month
 ), u AS (
