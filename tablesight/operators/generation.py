@@ -43,6 +43,35 @@ def extractive_model(prompts: list[str]) -> list[str]:
     return out
 
 
+# Words of a question and the SQL aggregate they ask for; the first found counts.
+AGGREGATE_WORDS = (("how many", "count"), ("median", "median"), ("average", "avg"), ("mean", "avg"), ("total", "sum"),
+                   ("sum", "sum"), ("highest", "max"), ("largest", "max"), ("last", "max"), ("lowest", "min"),
+                   ("first", "min"))
+
+
+def keyword_sql_model(prompts: list[str]) -> list[str]:
+    """An offline stand-in for a model that writes SQL.
+
+    It reads the prompt's column lines (``- name: type``) and its question, and
+    aggregates the first column that the question names, grouped by a column named
+    after 'by', 'per' or 'each'. It gives no SQL when it finds no aggregate."""
+    out = []
+    for prompt in prompts:
+        context, _, question = prompt.rpartition("Question: ")
+        question = " ".join(question.lower().replace("_", " ").split())
+        named = {name: name.replace("_", " ").lower() for name in re.findall(r"^- (\w+)", context, re.M)}
+        group = next((n for n, words in named.items() if re.search(rf"\b(by|per|each) {re.escape(words)}\b", question)), None)
+        measure = next((n for n, words in named.items() if n != group and re.search(rf"\b{re.escape(words)}\b", question)), None)
+        aggregate = next((a for words, a in AGGREGATE_WORDS if re.search(rf"\b{words}\b", question)), None)
+        if aggregate is None or (measure is None and aggregate != "count"):
+            out.append("")
+            continue
+        missing = f" WHERE {measure} IS NULL" if aggregate == "count" and measure and "missing" in question else ""
+        value = f"{aggregate}({'*' if missing or not measure else measure}) AS answer FROM data{missing}"
+        out.append(f"SELECT {group}, {value} GROUP BY {group} ORDER BY {group}" if group else f"SELECT {value}")
+    return out
+
+
 def _run_model(model: Model, prompt_col: str, key_cols: Sequence[str], batch_size: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:

@@ -152,24 +152,45 @@ def summarize_alerts(spark: SparkSession, tables_dir: str, model=generation.extr
 
 # ---------------------------------------------------------------- questions
 
-def answer_with_sql(spark: SparkSession, tables_dir: str, model=generation.extractive_model) -> DataFrame:
-    """Questions routed to a generated query: take the model's code completion,
-    accept it only as safe read-only SQL over the dataset, run it on that
-    dataset and explain the result."""
+def _checked_queries(spark: SparkSession, code: DataFrame) -> DataFrame:
+    """Per question its first allowed query of ``code`` (question_id, attempt, sql), or
+    else its first one, with the reason why it is refused."""
+    code = cut_lineage(code.where(F.col("sql") != ""))
+    texts = [r["sql"] for r in code.select("sql").distinct().collect()]
+    checks = spark.createDataFrame([(s, sql_answers.check_sql(spark, s)) for s in texts], "sql string, rejection string")
+    best = F.min_by(F.struct("sql", "rejection"), F.struct(F.col("rejection").isNotNull(), "attempt"))
+    return code.join(checks, "sql").groupBy("question_id").agg(best.alias("q")).select("question_id", "q.*")
+
+
+def answer_with_sql(spark: SparkSession, tables_dir: str, model=generation.extractive_model,
+                    sql_model=generation.keyword_sql_model) -> DataFrame:
+    """Questions routed to a generated query, answered by SQL over their dataset.
+
+    The stored code completions are tried in order; where none of them is safe
+    read-only SQL, ``sql_model`` is asked for a query, given the columns and sample
+    rows of the dataset. The query is run on that dataset and its result explained."""
     questions = read_table(spark, tables_dir, "questions").where(
         rules.route(F.col("question")) == "generated_query")
-    code = (read_table(spark, tables_dir, "completions")
-            .where((F.col("stage") == "code") & F.col("raw").isNotNull())
-            .groupBy("question_id").agg(F.min_by("raw", "completion_id").alias("raw"))
-            .select("question_id", rules.clean_code(F.col("raw")).alias("sql")))
-    asked = questions.join(code, "question_id", "left")
-    texts = [r["sql"] for r in asked.select("sql").where(F.col("sql").isNotNull()).distinct().collect()]
-    rejections = [(s, sql_answers.check_sql(spark, s)) for s in texts]
-    checks = spark.createDataFrame(rejections, "sql string, rejection string")
-    checked = asked.join(checks, "sql", "left")
+    stored = _checked_queries(spark, read_table(spark, tables_dir, "completions")
+                              .where((F.col("stage") == "code") & F.col("raw").isNotNull())
+                              .select("question_id", F.col("completion_id").alias("attempt"),
+                                      rules.clean_code(F.col("raw")).alias("sql")))
+    schema = digests.schema_digest(rows_profile(spark, tables_dir))
+    prompt = F.concat(F.lit("Write one SQL query over the table data that answers the question.\n\nColumns:\n"),
+                      _lines(F.col("schema_lines")), F.lit("\nSample rows:\n"), F.array_join("sample_rows", "\n"),
+                      F.lit("\nQuestion: "), F.coalesce("question", F.lit("")))
+    open_questions = (questions.join(stored.where(F.col("rejection").isNull()), "question_id", "left_anti")
+                      .join(schema, "dataset_id").select("question_id", prompt.alias("prompt")))
+    written = _checked_queries(spark, generation.generate(open_questions, "prompt", sql_model, ["question_id"])
+                               .select("question_id", F.lit(1).alias("attempt"),
+                                       rules.clean_code(F.col("completion")).alias("sql")))
+    query = F.min_by(F.struct("sql", "rejection"), F.col("rejection").isNotNull())
+    chosen = stored.union(written).groupBy("question_id").agg(query.alias("q")).select("question_id", "q.*")
+    checked = cut_lineage(questions.join(chosen, "question_id", "left"))
     pairs = [(r["dataset_id"], r["sql"]) for r in
              checked.where(F.col("sql").isNotNull() & F.col("rejection").isNull())
              .select("dataset_id", "sql").distinct().collect()]
+
     def rows_reader(session: SparkSession) -> DataFrame:
         return read_table(session, tables_dir, ROWS_TABLE)
 

@@ -43,3 +43,30 @@ def test_generated_sql_allow_list(spark):
                 "SELECT * FROM parquet.`/etc`", "SELECT * FROM other", "SELECT 1; SELECT 2",
                 "result = df.groupby('region').mean()", ""]:
         assert sql_answers.check_sql(spark, bad) is not None, bad
+
+
+def test_stand_in_writes_sql_for_the_columns_it_is_given():
+    columns = "Columns:\n- region: string\n- unit_price: double\n- rating: int\nQuestion: "
+    questions = ["What is the median unit price?", "Mean rating for each region", "How many rows have a missing rating?",
+                 "how many rows?", "Compare web and store"]
+    assert generation.keyword_sql_model([columns + q for q in questions]) == [
+        "SELECT median(unit_price) AS answer FROM data",
+        "SELECT region, avg(rating) AS answer FROM data GROUP BY region ORDER BY region",
+        "SELECT count(*) AS answer FROM data WHERE rating IS NULL", "SELECT count(*) AS answer FROM data", ""]
+
+
+def test_every_stored_query_is_tried_before_the_model_is_asked(spark, tmp_path):
+    """Questions, queries and rows are made up for the test."""
+    from tablesight.plans import model_jobs
+
+    tables = {
+        "questions": ([(1, "d", "total units"), (2, "d", "total units"), (3, "d", "compare")],
+                      "question_id bigint, dataset_id string, question string"),
+        "completions": ([(1, 1, "code", "df.sum()"), (2, 1, "code", "select sum(units) as s from data"),
+                         (3, 2, "code", "drop table data")],
+                        "completion_id bigint, question_id bigint, stage string, raw string"),
+        "upload_rows": ([(1, "d", 2), (2, "d", 3), (3, "other", 9)], "row_id bigint, dataset_id string, units bigint")}
+    for name, (rows, schema) in tables.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}.parquet")
+    got = {r.question_id: (r.status, r.result_json) for r in model_jobs.answer_with_sql(spark, str(tmp_path)).collect()}
+    assert got == {1: ("ok", '[{"s":5}]'), 2: ("ok", '[{"answer":5}]'), 3: ("no_code", None)}
