@@ -344,7 +344,7 @@ def profile_report(p: TableProfile) -> DataFrame:
             F.col("missing").cast("double"),
             F.format_string("Column '%s' has %d missing values.", F.col("column_name"), F.col("missing"))),
         no_missing.select(*p.by, F.lit(3), F.lit(0), F.lit(0), F.lit("no_missing"), null_s, null_s,
-                          F.lit(0.0), F.lit("No column has missing values.")),
+                          F.lit(None).cast("double"), F.lit("No column has missing values.")),
         text_ndv.where(F.col("ndv") > 0).select(
             *p.by, F.lit(4), "ordinal", F.lit(0), F.lit("top_values"), "column_name", null_s,
             F.col("ndv").cast("double"),

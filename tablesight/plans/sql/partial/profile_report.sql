@@ -69,7 +69,7 @@ WITH d AS (
   FROM upload_rows GROUP BY dataset_id
   UNION ALL SELECT DISTINCT dataset_id, 2, 0, 0, 'columns', NULL, NULL, 14.0 FROM upload_rows
   UNION ALL SELECT dataset_id, 3, list_position(['order_date','region','product','customer','units','unit_price','discount','revenue','cost','rating','promo','channel','notes','load_time'], column_name), 0, 'missing', column_name, NULL, CAST(missing AS DOUBLE) FROM mu WHERE missing > 0
-  UNION ALL SELECT dataset_id, 3, 0, 0, 'no_missing', NULL, NULL, 0.0 FROM mu GROUP BY dataset_id HAVING sum(missing) = 0
+  UNION ALL SELECT dataset_id, 3, 0, 0, 'no_missing', NULL, NULL, NULL FROM mu GROUP BY dataset_id HAVING sum(missing) = 0
   UNION ALL SELECT dataset_id, 4, ordinal, 0, 'top_values', column_name, NULL, CAST(ndv AS DOUBLE) FROM u
     WHERE ndv > 0 AND column_name IN ('order_date', 'region', 'product', 'customer', 'channel', 'notes')
   UNION ALL SELECT dataset_id, 4, ordinal, 1, 'cardinality', column_name, NULL, CAST(ndv AS DOUBLE) FROM u
