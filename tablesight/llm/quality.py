@@ -11,8 +11,8 @@ which at most ``TRAIN_PASSAGES`` evenly spread passages each; scoring reads
 every passage of every text.
 
 Defined results: a null or empty text is one passage without words and gets a
-score like any other; rows without a label or id are not learned from; without
-any labelled row every score is 0.5. Input columns named like an added column
+score like any other; rows without a label or id are not learned from, and of
+rows that share an id only one is; without any labelled row every score is 0.5. Input columns named like an added column
 are replaced.
 """
 
@@ -161,7 +161,9 @@ def train_quality(docs: DataFrame, labels: DataFrame, text_col: str = "text", id
         return [pa.array([b.tobytes() for b in few], pa.binary())]
 
     rows = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
-    rows = annotate(rows, bag, "__bag binary", keep=[id_col, "__label"]).toPandas().sort_values([id_col, "__bag"])
+    rows = annotate(rows, bag, "__bag binary", keep=[id_col, "__label"])
+    # However often an id repeats, one bag of it reaches the driver.
+    rows = rows.groupBy(id_col, "__label").agg(F.min("__bag").alias("__bag")).toPandas().sort_values(id_col)
     if not len(rows):
         model.weights = {k: np.zeros_like(v) for k, v in model.weights.items()}
         return model
