@@ -10,11 +10,12 @@ ours.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesight.functions import rules
-from tablesight.functions.keywords import DOMAIN_KEYWORDS
 from tablesight.operators import charts as C
 from tablesight.operators import digests, generation, history
 from tablesight.operators import profile as P
@@ -29,28 +30,24 @@ JOBS = (
     "analyze_arrivals",
 )
 
-# Briefs of the themed analyses, in output order.
+# The themed analyses in output order: name, brief, and the facts of a dataset that each is written from.
 THEMES = (
-    ("swot", "a SWOT analysis: strengths, weaknesses, opportunities and threats"),
-    ("financial", "a financial analysis: revenue, costs, margins and risks"),
-    ("market", "a market analysis: segments, demand, competition and trends"),
-    ("optimization", "a process-optimisation analysis: bottlenecks, waste and improvements"),
+    ("swot", "a SWOT analysis: strengths, weaknesses, opportunities and threats",
+     ("numeric_lines", "top_lines", "missing_lines", "signals")),
+    ("financial", "a financial analysis: revenue, costs, margins and risks", ("numeric_lines",)),
+    ("market", "a market analysis: segments, demand, competition and trends", ("top_lines",)),
+    ("optimization", "a process-optimisation analysis: bottlenecks, waste and improvements",
+     ("numeric_lines", "missing_lines", "signals")),
 )
+# What is asked about the rows closest to a question, by result column.
+ROW_PROMPTS = {
+    "answer": "Answer the question from the rows below.",
+    "explanation": "Explain which rows below support the answer.",
+    "reasoning": "Give the reasoning from the rows below to the answer.",
+}
 NO_HITS_REPLY = "No rows of this dataset match the question, so it cannot be answered from the data."
 
 
-def infer_domain_of(columns: list[str], domains=DOMAIN_KEYWORDS) -> str:
-    """Domain whose keywords appear in the most column names; ties to the earlier
-    domain; 'general' when none appears."""
-    names = [c.lower() for c in columns]
-    best, best_score = "general", 0
-    for domain, keywords in domains:
-        score = sum(1 for k in keywords if any(k in n for n in names))
-        if score > best_score:
-            best, best_score = domain, score
-    return best
-
-
 def _lines(c: Column) -> Column:
     return F.array_join(F.transform(F.coalesce(c, F.array().cast("array<string>")),
                                     lambda x: F.concat(F.lit("- "), x)), "\n")
@@ -64,14 +61,19 @@ def _digest_text(p: P.TableProfile) -> DataFrame:
         _lines(F.col("top_lines"))).alias("digest"))
 
 
+def _signal_line() -> Column:
+    return F.concat_ws(" ", "signal", "column_name", "other_column", F.format_number("value", 2))
+
+
+def _signal_lists(signals: DataFrame, line: Column) -> DataFrame:
+    """``dataset_id, signals``: the lines of each dataset's signals in their order."""
+    return (signals.groupBy("dataset_id").agg(F.sort_array(F.collect_list(F.struct("position", line.alias("l")))).alias("__s"))
+            .select("dataset_id", F.transform("__s", lambda e: e["l"]).alias("signals")))
+
+
 def _signal_text(p: P.TableProfile) -> DataFrame:
-    s = P.quality_signals(p)
-    line = F.when(F.col("signal") == "all_clear", F.lit("No data-quality issue was found.")).otherwise(
-        F.concat_ws(" ", F.col("signal"), F.col("column_name"), F.col("other_column"),
-                    F.format_number(F.col("value"), 2)))
-    return (s.groupBy("dataset_id").agg(F.sort_array(F.collect_list(F.struct("position", line.alias("l")))).alias("__s"))
-            .select("dataset_id", F.array_join(F.transform("__s", lambda e: F.concat(F.lit("- "), e["l"])), "\n")
-                    .alias("signals")))
+    line = F.when(F.col("signal") == "all_clear", F.lit("No data-quality issue was found.")).otherwise(_signal_line())
+    return _signal_lists(P.quality_signals(p), line).select("dataset_id", _lines(F.col("signals")).alias("signals"))
 
 
 # ---------------------------------------------------------------- generic generation
@@ -88,29 +90,24 @@ def generate_text(spark: SparkSession, tables_dir: str, model=generation.extract
 
 # ---------------------------------------------------------------- summaries
 
-def summary_inputs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    p = rows_profile(spark, tables_dir)
-    domain = infer_domain_of([c.name for c in p.columns])
-    return summary_inputs_for(p, read_table(spark, tables_dir, "sessions")).withColumn("domain", F.lit(domain))
-
-
 def summarize_tables(spark: SparkSession, tables_dir: str, model=generation.extractive_model) -> DataFrame:
     """A summary per dataset from its domain, recent sessions, digest and
     signals; asked once more when shorter than 100 characters."""
-    inputs = summary_inputs(spark, tables_dir)
+    inputs = summary_inputs(rows_profile(spark, tables_dir), read_table(spark, tables_dir, "sessions"))
     out = generation.generate_with_retry(inputs, "prompt", "retry_prompt", model, ["dataset_id"])
     return (inputs.select("dataset_id", "domain").join(out, "dataset_id")
             .select("dataset_id", "domain", F.col("text").alias("summary"), "attempts", "error"))
 
 
 def themed_analyses(spark: SparkSession, tables_dir: str, model=generation.extractive_model) -> DataFrame:
+    """Four analyses per dataset, each written from the facts that its theme is about."""
     p = rows_profile(spark, tables_dir)
-    themes = F.array(*[F.struct(F.lit(i).alias("theme_order"), F.lit(t).alias("theme"), F.lit(b).alias("brief"))
-                       for i, (t, b) in enumerate(THEMES)])
-    inputs = _digest_text(p).select("dataset_id", "digest", F.inline(themes))
-    inputs = inputs.withColumn("prompt", F.concat(F.lit("Write "), F.col("brief"),
-                                                  F.lit(" of this dataset.\n\n"), F.col("digest")))
-    out = generation.generate(inputs, "prompt", model, ["dataset_id", "theme"])
+    facts = digests.stats_digest(p).join(_signal_lists(P.quality_signals(p), _signal_line()), "dataset_id", "left")
+    prompts = [F.concat_ws("\n", F.lit(f"Write {brief} of this dataset.\n"), F.concat(F.lit("Rows: "), F.col("n_rows")),
+                           *[_lines(F.col(part)) for part in parts]) for _, brief, parts in THEMES]
+    themes = F.array(*[F.struct(F.lit(theme[0]).alias("theme"), prompt.alias("prompt"))
+                       for theme, prompt in zip(THEMES, prompts)])
+    out = generation.generate(facts.select("dataset_id", F.inline(themes)), "prompt", model, ["dataset_id", "theme"])
     return out.select("dataset_id", "theme", generation.after_marker(F.col("completion")).alias("analysis"), "error")
 
 
@@ -135,15 +132,11 @@ def revise_summaries(spark: SparkSession, tables_dir: str, model=generation.extr
 def summarize_alerts(spark: SparkSession, tables_dir: str, model=generation.extractive_model) -> DataFrame:
     """Prose alerts per dataset with at least one signal; others make no call."""
     p = rows_profile(spark, tables_dir)
-    sig = P.quality_signals(p).where(F.col("signal") != "all_clear")
-    line = F.concat_ws(" ", F.col("signal"), F.col("column_name"), F.col("other_column"),
-                       F.format_number(F.col("value"), 2))
-    grouped = (sig.groupBy("dataset_id").agg(F.count(F.lit(1)).alias("n_signals"),
-                                             F.sort_array(F.collect_list(F.struct("position", line.alias("l")))).alias("__s"))
-               .join(P.table_shape(p), "dataset_id"))
+    signals = _signal_lists(P.quality_signals(p).where(F.col("signal") != "all_clear"), _signal_line())
+    grouped = signals.withColumn("n_signals", F.size("signals").cast("bigint")).join(P.table_shape(p), "dataset_id")
     prompt = F.concat(F.lit("Explain these data-quality alerts for a table of "), F.col("n_rows").cast("string"),
                       F.lit(" rows and "), F.col("n_columns").cast("string"), F.lit(" columns.\n\n"),
-                      F.array_join(F.transform("__s", lambda e: F.concat(F.lit("- "), e["l"])), "\n"))
+                      _lines(F.col("signals")))
     inputs = grouped.select("dataset_id", "n_signals", prompt.alias("prompt"))
     out = generation.generate(inputs, "prompt", model, ["dataset_id", "n_signals"])
     return out.select("dataset_id", "n_signals", generation.after_marker(F.col("completion")).alias("alert_summary"),
@@ -169,13 +162,17 @@ def answer_with_sql(spark: SparkSession, tables_dir: str, model=generation.extra
     The stored code completions are tried in order; where none of them is safe
     read-only SQL, ``sql_model`` is asked for a query, given the columns and sample
     rows of the dataset. The query is run on that dataset and its result explained."""
-    questions = read_table(spark, tables_dir, "questions").where(
-        rules.route(F.col("question")) == "generated_query")
-    stored = _checked_queries(spark, read_table(spark, tables_dir, "completions")
-                              .where((F.col("stage") == "code") & F.col("raw").isNotNull())
-                              .select("question_id", F.col("completion_id").alias("attempt"),
-                                      rules.clean_code(F.col("raw")).alias("sql")))
-    schema = digests.schema_digest(rows_profile(spark, tables_dir))
+    questions = read_table(spark, tables_dir, "questions").where(rules.route(F.col("question")) == "generated_query")
+    code = (read_table(spark, tables_dir, "completions").where((F.col("stage") == "code") & F.col("raw").isNotNull())
+            .select("question_id", F.col("completion_id").alias("attempt"), rules.clean_code(F.col("raw")).alias("sql")))
+    return query_answers(questions, code, rows_profile(spark, tables_dir), model, sql_model)
+
+
+def query_answers(questions: DataFrame, code: DataFrame, p: P.TableProfile, model, sql_model) -> DataFrame:
+    """Answers to ``questions`` by the first safe query of ``code`` (``question_id, attempt, sql``), or else by ``sql_model``'s."""
+    spark = questions.sparkSession
+    stored = _checked_queries(spark, code)
+    schema = digests.schema_digest(p)
     prompt = F.concat(F.lit("Write one SQL query over the table data that answers the question.\n\nColumns:\n"),
                       _lines(F.col("schema_lines")), F.lit("\nSample rows:\n"), F.array_join("sample_rows", "\n"),
                       F.lit("\nQuestion: "), F.coalesce("question", F.lit("")))
@@ -190,11 +187,7 @@ def answer_with_sql(spark: SparkSession, tables_dir: str, model=generation.extra
     pairs = [(r["dataset_id"], r["sql"]) for r in
              checked.where(F.col("sql").isNotNull() & F.col("rejection").isNull())
              .select("dataset_id", "sql").distinct().collect()]
-
-    def rows_reader(session: SparkSession) -> DataFrame:
-        return read_table(session, tables_dir, ROWS_TABLE)
-
-    results = sql_answers.run_on_datasets(spark, rows_reader, pairs)
+    results = sql_answers.run_on_datasets(p.rows, pairs)
     answered = cut_lineage(checked.join(results, ["dataset_id", "sql"], "left"))
     status = (F.when(F.col("sql").isNull(), "no_code").when(F.col("rejection").isNotNull(), "rejected")
               .otherwise(F.col("status")))
@@ -214,25 +207,25 @@ def retrieval_answers(spark: SparkSession, tables_dir: str, model=generation.ext
     """Questions routed to retrieval: answer, explanation and reasoning from the
     five most similar rows of the dataset, or a fixed reply without hits."""
     questions = read_table(spark, tables_dir, "questions").where(rules.route(F.col("question")) == "retrieval")
-    ctx = cut_lineage(text_jobs.question_context(questions, rows_profile(spark, tables_dir))
+    return row_answers(questions, rows_profile(spark, tables_dir), model, list(ROW_PROMPTS))
+
+
+def row_answers(questions: DataFrame, p: P.TableProfile, model, wanted: list[str]) -> DataFrame:
+    """``question_id, n_hits``, the ``wanted`` columns of ``ROW_PROMPTS`` and ``error``, from the rows closest to each question."""
+    ctx = cut_lineage(text_jobs.question_context(questions, p)
                       .join(questions.select("question_id", "question"), "question_id"))
-    asks = (("answer", "Answer the question from the rows below."),
-            ("explanation", "Explain which rows below support the answer."),
-            ("reasoning", "Give the reasoning from the rows below to the answer."))
     with_hits = ctx.where(F.col("n_hits") > 0)
     out = ctx.select("question_id", "n_hits")
-    for name, ask in asks:
-        prompt = F.concat(F.lit(ask + " Question: "), F.coalesce("question", F.lit("")), F.lit("\n\n"), F.col("context"))
+    for name in wanted:
+        prompt = F.concat(F.lit(ROW_PROMPTS[name] + " Question: "), F.coalesce("question", F.lit("")), F.lit("\n\n"),
+                          F.col("context"))
         res = generation.generate(with_hits.select("question_id", prompt.alias("prompt")), "prompt", model,
                                   ["question_id"])
         out = out.join(res.select("question_id", generation.after_marker(F.col("completion")).alias(name),
                                   F.col("error").alias(f"{name}_error")), "question_id", "left")
-    fixed = F.col("n_hits") == 0
-    return out.select("question_id", "n_hits",
-                      F.when(fixed, F.lit(NO_HITS_REPLY)).otherwise(F.col("answer")).alias("answer"),
-                      F.when(fixed, F.lit(NO_HITS_REPLY)).otherwise(F.col("explanation")).alias("explanation"),
-                      F.when(fixed, F.lit(NO_HITS_REPLY)).otherwise(F.col("reasoning")).alias("reasoning"),
-                      F.coalesce("answer_error", "explanation_error", "reasoning_error").alias("error"))
+    reply = lambda name: F.when(F.col("n_hits") == 0, F.lit(NO_HITS_REPLY)).otherwise(F.col(name)).alias(name)
+    return out.select("question_id", "n_hits", *map(reply, wanted),
+                      F.coalesce(*[f"{name}_error" for name in wanted]).alias("error"))
 
 
 def answer_questions(spark: SparkSession, tables_dir: str, model=generation.extractive_model) -> DataFrame:
@@ -256,85 +249,100 @@ def full_analysis(spark: SparkSession, tables_dir: str, datasets: list[str] | No
     p = rows_profile(spark, tables_dir)
     if datasets is not None:
         p = P.TableProfile(p.rows.where(F.col("dataset_id").isin(list(datasets))))
-    kpis = P.kpi_table(p)
-    sections = [
-        P.profile_report(p).select("dataset_id", F.lit(1).alias("s"), F.lit("profile").alias("section"),
-                                   F.col("rule_order").alias("position"), F.col("message").alias("text")),
-        kpis.join(p.stats.select("dataset_id", "column_name", "ordinal"), ["dataset_id", "column_name"]).select(
-            "dataset_id", F.lit(2), F.lit("kpis"), "ordinal",
-            F.concat(F.col("column_name"), F.lit(": mean "), F.col("mean_text"), F.lit(", max "), F.col("max_text"),
-                     F.lit(", variability "), F.col("variability"))),
-        C.chart_catalog(p).select("dataset_id", F.lit(3), F.lit("charts"), "position", "caption"),
-        P.quality_signals(p).select("dataset_id", F.lit(4), F.lit("signals"), "position",
-                                    F.concat_ws(" ", "signal", "column_name", "other_column",
-                                                F.format_number("value", 2))),
-    ]
-    out = sections[0]
-    for s in sections[1:]:
-        out = out.union(s)
-    summary_in = summary_inputs_for(p, read_table(spark, tables_dir, "sessions"))
-    summary = generation.generate_with_retry(summary_in, "prompt", "retry_prompt", model, ["dataset_id"])
-    out = out.union(summary.select("dataset_id", F.lit(5), F.lit("summary"), F.lit(1), F.coalesce("text", "error")))
-    alerts = _alert_texts(p, model)
-    out = out.union(alerts.select("dataset_id", F.lit(6), F.lit("alert"), F.lit(1), "text"))
-    return out.select("dataset_id", "section", F.col("position").cast("int").alias("position"), "text")
-
-
-def summary_inputs_for(p: P.TableProfile, sessions: DataFrame) -> DataFrame:
-    domain = infer_domain_of([c.name for c in p.columns])
+    sections = report_sections(p, read_table(spark, tables_dir, "sessions"), model)
+    return _stacked(sections, list(sections))
+
+
+def report_sections(p: P.TableProfile, sessions: DataFrame, model) -> dict[str, DataFrame]:
+    """The sections of a full analysis by name, each as ``dataset_id, position, text``."""
+    ordinals = p.stats.select("dataset_id", "column_name", "ordinal")
+    kpi_line = F.concat(F.col("column_name"), F.lit(": mean "), F.col("mean_text"), F.lit(", max "), F.col("max_text"),
+                        F.lit(", variability "), F.col("variability"))
+    summaries = generation.generate_with_retry(summary_inputs(p, sessions), "prompt", "retry_prompt", model, ["dataset_id"])
+    signals = P.quality_signals(p)
+    lines = {
+        "profile": (P.profile_report(p), "rule_order", F.col("message")),
+        "kpis": (P.kpi_table(p).join(ordinals, ["dataset_id", "column_name"]), "ordinal", kpi_line),
+        "charts": (C.chart_catalog(p), "position", F.col("caption")),
+        "signals": (signals, "position", _signal_line()),
+        "summary": (summaries.withColumn("position", F.lit(1)), "position", F.coalesce("text", "error")),
+        "alert": (_alert_texts(signals, model).withColumn("position", F.lit(1)), "position", F.col("text")),
+    }
+    return {name: rows.select("dataset_id", F.col(order).cast("int").alias("position"), text.alias("text"))
+            for name, (rows, order, text) in lines.items()}
+
+
+def _stacked(sections: dict[str, DataFrame], names: list[str]) -> DataFrame:
+    """The named sections in one table: dataset_id, section, position, text."""
+    return reduce(DataFrame.union, [sections[n].select("dataset_id", F.lit(n).alias("section"), "position", "text")
+                                    for n in names])
+
+
+def summary_inputs(p: P.TableProfile, sessions: DataFrame) -> DataFrame:
+    """``dataset_id, domain, prompt, retry_prompt`` of every dataset's summary."""
+    domain = rules.business_domain(F.array(*[F.lit(c.name) for c in p.columns]))["domain"]
     digest = history.session_digest(sessions)
     base = (_digest_text(p).join(_signal_text(p), "dataset_id", "left")
-            .join(digest.select("dataset_id", "lines"), "dataset_id", "left"))
+            .join(digest.select("dataset_id", "lines"), "dataset_id", "left").withColumn("domain", domain))
     prompt = F.concat(
-        F.lit(f"You are a business analyst for {domain} data. Report the key KPIs, trends, reasoning and actions. "
-              "End with 'Summary:' and the summary.\n\n"),
+        F.lit("You are a business analyst for "), F.col("domain"),
+        F.lit(" data. Report the key KPIs, trends, reasoning and actions. End with 'Summary:' and the summary.\n\n"),
         F.lit("Recent sessions:\n"), F.coalesce(_lines(F.col("lines")), F.lit("none")), F.lit("\n"),
         F.col("digest"), F.lit("\n"), F.coalesce(F.col("signals"), F.lit("")))
     retry = F.concat(F.lit("The previous summary was too short. Write at least 100 characters.\n"), prompt)
-    return base.select("dataset_id", prompt.alias("prompt"), retry.alias("retry_prompt"))
+    return base.select("dataset_id", "domain", prompt.alias("prompt"), retry.alias("retry_prompt"))
 
 
-def _alert_texts(p: P.TableProfile, model) -> DataFrame:
-    sig = P.quality_signals(p).where(F.col("signal") != "all_clear")
-    line = F.concat_ws(" ", F.col("signal"), F.col("column_name"), F.col("other_column"),
-                       F.format_number(F.col("value"), 2))
-    grouped = sig.groupBy("dataset_id").agg(
-        F.sort_array(F.collect_list(F.struct("position", line.alias("l")))).alias("__s"))
-    prompt = F.concat(F.lit("Explain these data-quality alerts.\n\n"),
-                      F.array_join(F.transform("__s", lambda e: F.concat(F.lit("- "), e["l"])), "\n"))
+def _alert_texts(signals: DataFrame, model) -> DataFrame:
+    grouped = _signal_lists(signals.where(F.col("signal") != "all_clear"), _signal_line())
+    prompt = F.concat(F.lit("Explain these data-quality alerts.\n\n"), _lines(F.col("signals")))
     out = generation.generate(grouped.select("dataset_id", prompt.alias("prompt")), "prompt", model, ["dataset_id"])
     return out.select("dataset_id", F.coalesce(generation.after_marker(F.col("completion")), F.col("error")).alias("text"))
 
 
-def goal_reports(spark: SparkSession, tables_dir: str, model=generation.extractive_model) -> DataFrame:
-    """One report per goal with the sections its steps ask for, each computed
-    once per dataset; every goal is logged as a session entry."""
-    goals = read_table(spark, tables_dir, "goals")
-    tagged = goals.select("goal_id", "dataset_id", "goal", "user_feedback", "created_at",
-                          F.posexplode(rules.goal_steps(F.col("goal"))).alias("step_no", "step"))
-    shape = P.table_shape(rows_profile(spark, tables_dir))
-    full = full_analysis(spark, tables_dir, model=model)
-    section_of = {"eda": "profile", "charts": "charts", "summary": "summary", "kpi": "kpis", "qa": "signals"}
-    mapping = F.create_map(*[x for k, v in section_of.items() for x in (F.lit(k), F.lit(v))])
-    body = (full.groupBy("dataset_id", "section")
+def goal_answers(goals: DataFrame, p: P.TableProfile, model, sql_model) -> DataFrame:
+    """``goal_id, body``: each goal answered as a question, by a query or else from the rows closest to it."""
+    questions = goals.select(F.col("goal_id").alias("question_id"), "dataset_id", F.col("goal").alias("question"))
+    no_code = goals.sparkSession.createDataFrame([], "question_id bigint, attempt int, sql string")
+    queried = query_answers(questions.where(rules.route(F.col("question")) == "generated_query"), no_code, p, model, sql_model)
+    queried = cut_lineage(queried.where(F.col("status") == "ok").select(
+        "question_id", F.concat_ws("\n", "result_json", "explanation").alias("body")))
+    rest = row_answers(questions.join(queried, "question_id", "left_anti"), p, model, ["answer"])
+    return queried.union(rest.select("question_id", F.coalesce("answer", "error"))).withColumnRenamed("question_id", "goal_id")
+
+
+def goal_reports(spark: SparkSession, tables_dir: str, model=generation.extractive_model,
+                 sql_model=generation.keyword_sql_model) -> DataFrame:
+    """One report per goal with the sections its steps ask for, each computed once
+    per dataset that has a goal; a goal that asks something is also answered.
+    Every goal is logged as a session entry."""
+    goals = read_table(spark, tables_dir, "goals").dropDuplicates(["goal_id"]).withColumn("steps", rules.goal_steps(F.col("goal")))
+    goals = cut_lineage(goals)
+    rows = rows_profile(spark, tables_dir).rows
+    p = P.TableProfile(rows.join(goals.select("dataset_id").distinct(), "dataset_id", "left_semi"))
+    section_of = {"eda": "profile", "charts": "charts", "summary": "summary", "kpi": "kpis"}
+    sections = report_sections(p, read_table(spark, tables_dir, "sessions"), model)
+    body = (_stacked(sections, list(section_of.values())).groupBy("dataset_id", "section")
             .agg(F.sort_array(F.collect_list(F.struct("position", "text"))).alias("__t"))
             .select("dataset_id", "section", F.array_join(F.transform("__t", lambda e: e["text"]), "\n").alias("body")))
-    parts = (tagged.withColumn("section", mapping[F.col("step")])
-             .join(body, ["dataset_id", "section"], "left")
-             .select("goal_id", "step_no", F.concat(F.lit("## "), F.col("step"), F.lit("\n"),
-                                                    F.coalesce("body", F.lit("(no data for this section)"))).alias("part")))
-    reports = (parts.groupBy("goal_id").agg(F.sort_array(F.collect_list(F.struct("step_no", "part"))).alias("__p"))
+    steps = goals.select("goal_id", "dataset_id", F.posexplode("steps").alias("step_no", "step"))
+    named = F.create_map(*[F.lit(x) for pair in section_of.items() for x in pair])
+    answers = goal_answers(goals.where(F.array_contains("steps", "qa")), p, model, sql_model)
+    written = (steps.where("step <> 'qa'").withColumn("section", named[F.col("step")])
+               .join(body, ["dataset_id", "section"], "left").select("goal_id", "step_no", "step", "body")
+               .union(steps.where("step = 'qa'").join(answers, "goal_id", "left").select("goal_id", "step_no", "step", "body")))
+    part = F.concat(F.lit("## "), F.col("step"), F.lit("\n"), F.coalesce("body", F.lit("(no data for this section)")))
+    reports = (written.groupBy("goal_id").agg(F.sort_array(F.collect_list(F.struct("step_no", part.alias("part")))).alias("__p"))
                .select("goal_id", F.array_join(F.transform("__p", lambda e: e["part"]), "\n\n").alias("report")))
-    entries = (goals.join(shape, "dataset_id", "left").select(
+    entries = goals.join(P.table_shape(p), "dataset_id", "left").select(
         F.concat(F.lit("goal-"), F.col("goal_id").cast("string")).alias("session_id"), "dataset_id",
         F.col("created_at").alias("ts"), F.coalesce("goal", F.lit("N/A")).alias("goal"),
-        rules.goal_steps(F.col("goal")).alias("completed_stages"),
+        F.col("steps").alias("completed_stages"),
         F.when(F.col("user_feedback").isNotNull(), F.array("user_feedback")).otherwise(
             F.array().cast("array<string>")).alias("feedback_log"),
-        F.col("n_rows").cast("bigint"), F.col("n_columns").cast("int")))
+        F.col("n_rows").cast("bigint"), F.col("n_columns").cast("int"))
     history.SessionStore(spark, scratch_dir(spark, "goal-sessions")).append(entries)
-    return (goals.select("goal_id", "dataset_id", rules.goal_steps(F.col("goal")).alias("steps"))
-            .join(reports, "goal_id", "left"))
+    return goals.select("goal_id", "dataset_id", "steps").join(reports, "goal_id", "left")
 
 
 def analyze_arrivals(spark: SparkSession, tables_dir: str, model=generation.extractive_model) -> DataFrame:

@@ -8,6 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablesight.functions import rules
 from tablesight.functions.keywords import DOMAIN_KEYWORDS
 from tablesight.functions.text import display_number_or_na, exact_mean_text
 from tablesight.operators import arrivals, file_tables
@@ -96,18 +97,9 @@ def infer_domain(spark: SparkSession, tables_dir: str, domains=DOMAIN_KEYWORDS)
     """Business domain of every readable file from keywords in its column names."""
     parsed = cut_lineage(uploads.parse_uploads(_files(spark, tables_dir)).where(F.col("kind") != "cell"))
     readable = parsed.where((F.col("kind") == "outcome") & (F.col("status") == "ok")).select("file_id")
-    headers = parsed.where(F.col("kind") == "header").select("file_id", F.lower("column_name").alias("name"))
-    keywords = F.array(*[F.struct(F.lit(i).alias("d_order"), F.lit(d).alias("domain"), F.lit(k).alias("keyword"))
-                         for i, (d, kws) in enumerate(domains) for k in kws])
-    hits = (headers.select("file_id", "name", F.inline(keywords))
-            .where(F.col("name").contains(F.col("keyword")))
-            .groupBy("file_id", "d_order", "domain").agg(F.countDistinct("keyword").alias("score")))
-    best = hits.groupBy("file_id").agg(
-        F.max(F.struct(F.col("score"), (-F.col("d_order")).alias("neg"), F.col("domain"))).alias("b"))
-    return (readable.join(best, "file_id", "left")
-            .select("file_id", F.coalesce(F.col("b.domain"), F.lit("general")).alias("domain"),
-                    F.coalesce(F.col("b.score"), F.lit(0)).cast("int").alias("score")))
-
+    headers = parsed.where(F.col("kind") == "header").groupBy("file_id").agg(F.collect_set("column_name").alias("names"))
+    return (readable.join(headers, "file_id", "left").withColumn("best", rules.business_domain(F.col("names"), domains))
+            .select("file_id", "best.domain", "best.score"))
 
 
 ROWS_SCHEMA = ("row_id bigint, dataset_id string, order_date string, region string, product string, "
