@@ -23,7 +23,7 @@ from tablesight.session import cut_lineage
 
 MARGIN = 2.0
 DAMPING = 0.85
-ROUNDS = 30
+#: The largest part of any host's score that the last round may add.
 TOLERANCE = 1e-4
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: Quoted or bare link targets that name a host.
@@ -63,21 +63,23 @@ def _shares(links: DataFrame, kind: str, start: str, end: str) -> DataFrame:
 
 
 def spread(links: DataFrame, seeds: DataFrame) -> DataFrame:
-    """``host, trust, distrust`` by personalised PageRank from ``seeds`` (``kind``, ``host``, ``seed``)."""
+    """``host, trust, distrust`` by personalised PageRank from ``seeds`` (``kind``, ``host``, ``seed``).
+
+    A round adds what arrives over paths of one more link (``fresh``). The rounds end when
+    that is a small part of every single host's score, so each host that links reach is
+    scored, and no host's score depends on how many others there are."""
     edges = cut_lineage(_shares(links, "trust", "source", "target").unionByName(
         _shares(links, "distrust", "target", "source")))
-    now = cut_lineage(seeds.select("kind", "host", F.col("seed").alias("score")))
-    for _ in range(ROUNDS):
-        moved = now.join(edges, ["kind", "host"]).select("kind", F.col("next").alias("host"),
-                                                         (DAMPING * F.col("score") * F.col("share")).alias("score"))
-        kept = seeds.select("kind", "host", ((1 - DAMPING) * F.col("seed")).alias("score"))
-        after = cut_lineage(moved.unionByName(kept).groupBy("kind", "host").agg(F.sum("score").alias("score")))
-        old = now.withColumnRenamed("score", "old")
-        change = after.join(old, ["kind", "host"], "full").agg(
-            F.sum(F.abs(F.coalesce("score", F.lit(0)) - F.coalesce("old", F.lit(0))))).first()[0]
-        now = after
-        if (change or 0) < TOLERANCE:
-            break
+    score = (1 - DAMPING) * F.col("seed")
+    now = cut_lineage(seeds.select("kind", "host", score.alias("score"), score.alias("fresh")))
+    change = 1.0
+    while change > TOLERANCE:
+        fresh = DAMPING * F.col("fresh") * F.col("share")
+        moved = now.filter("fresh > 0").join(edges, ["kind", "host"]).select(
+            "kind", F.col("next").alias("host"), fresh.alias("score"), fresh.alias("fresh"))
+        now = cut_lineage(now.withColumn("fresh", F.lit(0.0)).unionByName(moved).groupBy("kind", "host").agg(
+            F.sum("score").alias("score"), F.sum("fresh").alias("fresh")))
+        change = now.filter("fresh > 0").agg(F.max(F.col("fresh") / F.col("score"))).first()[0] or 0.0
     score = lambda kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("score"))), F.lit(0.0)).alias(kind)
     return now.groupBy("host").agg(score("trust"), score("distrust"))
 
