@@ -15,8 +15,11 @@ Each task searches its trees, joins what it finds into stars, and the stars of
 all tasks are merged into components.
 
 Defined results: null and empty texts have fingerprint zero and link like any
-other; a row without an id gets a fingerprint but no component. Input columns
-named like an added column are replaced.
+other. Each row belongs to the component of its own text, whether its id is
+null or stands on other texts too; a component without any id has a null
+``component_id``. Of each component exactly one row stays: one with the smallest
+id, or a null id only if there is no other. Input columns named like an added
+column are replaced.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from itertools import chain, combinations
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablesight.llm.batches import annotate, utf8
@@ -53,12 +56,12 @@ def fingerprint(text: bytes, words: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * counts > len(shingles)).tobytes(), "big", signed=True)
 
 
-def fingerprints(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", words: int = 3) -> DataFrame:
-    """``id_col`` and ``bits``, the fingerprint of the row's whole text."""
+def fingerprints(docs: DataFrame, text_col: str, keep: list[str], words: int = 3) -> DataFrame:
+    """The ``keep`` columns and ``bits``, the fingerprint of the row's whole text."""
     def prints(batch: pa.RecordBatch) -> list[pa.Array]:
         return [pa.array([fingerprint(t, words) for t in utf8(batch, text_col)], pa.int64())]
 
-    return annotate(docs.select(id_col, text_col), prints, "bits bigint", keep=[id_col])
+    return annotate(docs.select(*keep, text_col), prints, "bits bigint", keep=keep)
 
 
 def bk_trees(tree: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -121,16 +124,16 @@ def _stars(tree: np.ndarray, bits: np.ndarray, radius: int) -> tuple[np.ndarray,
 
 
 def near_links(prints: DataFrame, radius: int = MAX_RADIUS) -> DataFrame:
-    """Links ``a, b`` between the ``head`` ids of fingerprints (``bits``, distinct) that join all near pairs."""
+    """Links ``a, b`` between fingerprints (``bits``, distinct) that join all near pairs."""
     if not 0 <= radius <= MAX_RADIUS:
         raise ValueError(f"the shards find pairs of at most {MAX_RADIUS} differing bits")
     masks = [sum(255 << 8 * i for i in chosen) for chosen in combinations(range(8), 6)]
     masks = [m - (1 << 64) if m >> 63 else m for m in masks]
     shards = [F.xxhash64(F.lit(i), F.col("bits").bitwiseAND(F.lit(m))) for i, m in enumerate(masks)]
-    entries = prints.select(F.explode(F.array(*shards)).alias("shard"), "bits", "head")
+    entries = prints.select(F.explode(F.array(*shards)).alias("shard"), "bits")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left = np.empty((3, 0), np.int64)
+        left = np.empty((2, 0), np.int64)
         for batch in chain(batches, [None]):
             if batch is not None:
                 left = np.hstack([left, np.stack([c.to_numpy(zero_copy_only=False) for c in batch.columns])])
@@ -141,27 +144,39 @@ def near_links(prints: DataFrame, radius: int = MAX_RADIUS) -> DataFrame:
             now = now[:, np.union1d(again, again + 1)]
             if now.shape[1]:
                 a, b = _stars(now[0], now[1], radius)
-                yield pa.RecordBatch.from_arrays([pa.array(now[2][a]), pa.array(now[2][b])], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(now[1][a]), pa.array(now[1][b])], ["a", "b"])
 
     return (entries.repartition("shard").sortWithinPartitions("shard")
             .mapInArrow(links, "a bigint, b bigint").distinct())
 
 
+def _components(rows: DataFrame, first: Column, radius: int) -> DataFrame:
+    """``bits`` of all rows, the ``component`` of each and the least ``first`` of the rows that have these bits."""
+    prints = cut_lineage(rows.groupBy("bits").agg(F.min(first).alias("first")))
+    components = connected_components(near_links(prints.select("bits"), radius))
+    return prints.join(components, prints["bits"] == components["node"], "left").select(
+        "bits", "first", F.coalesce("component", "bits").alias("component"))
+
+
 def near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", words: int = 3,
                     radius: int = MAX_RADIUS) -> DataFrame:
     """``id_col``, ``fingerprint`` (16 hex digits) and ``component_id``, the smallest id that links reach."""
-    rows = cut_lineage(fingerprints(docs, text_col, id_col, words))
-    prints = cut_lineage(rows.filter(F.col(id_col).isNotNull()).groupBy("bits").agg(F.min(id_col).alias("head")))
-    components = connected_components(near_links(prints, radius))
-    heads = prints.join(components, prints["head"] == components["node"], "left").select(
-        "bits", F.coalesce("component", "head").alias("component_id"))
-    return rows.join(heads, "bits", "left").select(
-        id_col, F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),
-        F.when(F.col(id_col).isNotNull(), F.col("component_id")).alias("component_id"))
+    rows = cut_lineage(fingerprints(docs, text_col, [id_col], words))
+    prints = cut_lineage(_components(rows, F.col(id_col), radius))
+    # Cut, so that the join can split a component of very many fingerprints.
+    least = cut_lineage(prints.groupBy("component").agg(F.min("first").alias("component_id")))
+    return rows.join(prints.join(least, "component").select("bits", "component_id"), "bits", "left").select(
+        id_col, F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id", words: int = 3,
                          radius: int = MAX_RADIUS) -> DataFrame:
-    """The documents without those that have a smaller id in their component, all columns."""
-    found = near_duplicates(docs, text_col, id_col, words, radius)
-    return docs.join(found.filter(F.col(id_col) > F.col("component_id")).select(id_col), id_col, "left_anti").select(docs.columns)
+    """One row of each component, all columns."""
+    # Rows with equal keys have the same text, and so the same component.
+    key = F.concat(F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256), F.coalesce(F.col(id_col).cast("string"), F.lit("")))
+    keyed = docs.withColumn("__key", key)
+    rows = cut_lineage(fingerprints(keyed, text_col, [id_col, "__key"], words))
+    first = F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), F.col("__key").alias("key"))
+    kept = _components(rows, first, radius).groupBy("component").agg(F.min("first")["key"].alias("__key"))
+    one = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
+    return keyed.join(kept.select("__key"), "__key", "left_semi").withColumn("__one", one).filter("__one = 1").select(docs.columns)

@@ -127,3 +127,14 @@ def test_null_ids_count_as_one_document(spark):
     docs = spark.createDataFrame([(None, line), (None, line), (1, line), (2, line + "\nb")], "doc_id bigint, text string")
     found = line_dedup.drop_repeated_lines(docs, filter_bits=1 << 16).collect()
     assert sorted((r.doc_id or 0, r.n_dropped, r.text) for r in found) == [(0, 1, ""), (0, 1, ""), (1, 1, ""), (2, 0, line + "\nb")]
+
+
+def test_near_copies_are_dropped_by_row(spark):
+    # Texts that differ in case or spaces only have the same fingerprint.
+    rows = [(1, "one two three four"), (2, "One two three four"), (2, "a clean text of its own"), (1, "one  two three four"),
+            (None, "nobody knows this one"), (None, "Nobody knows this one"), (None, "ONE two three four"), (3, "x y z"), (3, "x y z")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = sorted((r.doc_id or 0, r.text.lower().split()[0]) for r in simhash.drop_near_duplicates(docs).collect())
+    assert kept == [(0, "nobody"), (1, "one"), (2, "a"), (3, "x")]
+    found = {(r.doc_id, r.component_id) for r in simhash.near_duplicates(docs).collect()}
+    assert found == {(1, 1), (2, 1), (2, 2), (None, None), (None, 1), (3, 3)}
