@@ -11,11 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablesight.llm import (decontaminate, exact_dedup, language_model, line_dedup, packing, quality, secrets,
-                            sharding, simhash, url_trust)
+from tablesight.llm import (decontaminate, exact_dedup, infill, language_model, line_dedup, packing, quality, secrets,
+                            sharding, simhash, toxicity, url_trust)
 from tablesight.session import cut_lineage
 
 MIN_QUALITY = 0.3
+MIN_TOXICITY = 0.5
 URL_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
              ("com", "/fr/", "allow"), ("com", "/de/", "block")]
 
@@ -104,3 +105,18 @@ def find_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     fixed = F.filter("found", lambda f: f["kind"] != secrets.LEARNED)
     return found.select("doc_id", count("assign"), count("access"), count("hex"), count(secrets.LEARNED),
                         F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("found")).alias("spans"))
+
+
+def fill_in_middle_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Turn every document into a fill-in-the-middle example, and prove by digests that it can be turned back."""
+    stored = infill.store_frames(table(spark, tables_dir, "documents"), keep=["doc_id"])
+    return infill.fill_in_middle(stored, digest_only=True)
+
+
+def score_document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score every document for toxicity, having learned from four fifths of the labelled ones."""
+    docs = table(spark, tables_dir, "documents")
+    model = toxicity.train_toxicity(docs, table(spark, tables_dir, "labels").filter(~held_out(5, 0)))
+    return toxicity.score_toxicity(docs, model, keep=["doc_id"]).select(
+        "doc_id", held_out(5, 0).alias("held_out"), "score",
+        (F.col("score") >= MIN_TOXICITY).cast("int").alias("predicted"))
