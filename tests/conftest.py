@@ -7,10 +7,6 @@ import pytest
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
 
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     from tablesight.session import get_spark
@@ -22,9 +18,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(data_root(), "odd")
+    return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
