@@ -76,6 +76,77 @@ def test_late_and_missing_polls(spark):
     assert moved == {(1, 2): -1, (2, 4): 1, (4, 5): -1}
 
 
+def test_failed_polls_are_logged_once(spark):
+    down = poll(2, "u", 2, b"<html>", 503)
+    out = run_stream(spark, [[poll(1, "u", 1, A), down, down], [down, poll(3, "u", 3, None), poll(4, "u", 4, A)]])
+    assert sorted((r.poll_seq, r.http_status) for r in urls.read_output(spark, out, "failed").collect()) == [(2, 503), (3, 200)]
+    assert [r.poll_seq for r in urls.read_output(spark, out, "changes").collect()] == [1]
+
+
+class InMemory(dict):
+    """Stands in for the map and value states of a stream; counts what is written."""
+
+    written = 0
+
+    def getValue(self, key):
+        return self.get(key)
+
+    def updateValue(self, key, value):
+        self[key] = value
+        self.written += 1
+
+    def removeKey(self, key):
+        del self[key]
+
+
+class One:
+    value = None
+
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def test_a_poll_after_a_long_gap_writes_little():
+    """The first poll never came, 100,000 later ones did; one more writes two entries, and the first frees all."""
+    from tablesight.streaming.poll_state import PollHistory
+
+    settled, polls, pages = One(), InMemory(), InMemory()
+    rng = random.Random(4)
+    order = rng.sample(range(2, 100_002), 100_000)
+    history, md5 = PollHistory(settled, polls, pages), {s: rng.choice("ab") for s in order}
+    for seq in order:
+        history.add(seq, seq, "", md5[seq])
+    history.settle()
+    assert polls.written == 100_000 and max(len(v[0]) for v in pages.values()) <= 256
+    history, polls.written, pages.written = PollHistory(settled, polls, pages), 0, 0
+    for seq in rng.sample(order, 300):
+        assert history.changed(seq) == (seq == 2 or md5[seq] != md5[seq - 1])
+    history.add(100_002, 0, "", "a")
+    history.settle()
+    assert polls.written == pages.written == 1
+    md5[100_002] = "a"
+    history = PollHistory(settled, polls, pages)
+    history.add(1, 1, "", "a")
+    history.settle()
+    assert not polls and not pages and settled.value == (100_002, 100_002, "a", [])
+
+
+def test_landed_polls_lie_in_folders_by_url(spark):
+    """Redelivered in the same batch and in a later one, and after a restart."""
+    land, out, ckpt = (tempfile.mkdtemp(prefix=p) for p in ("polls-", "landed-", "ckpt-"))
+    batches = [[poll(1, "u/1", 1, A), poll(1, "u/1", 1, A)], [poll(1, "u/1", 1, A), poll(2, "v", 1, None, 404)]]
+    for i, batch in enumerate(batches):
+        spark.createDataFrame(batch, SCHEMA).coalesce(1).write.parquet(f"{land}/part={i}")
+        for _ in range(2):
+            urls.land_polls(spark.readStream.schema(SCHEMA).parquet(f"{land}/*"), out, ckpt)
+    rows = spark.read.schema(urls.LANDED_SCHEMA).parquet(out).collect()
+    assert sorted((r.url, r.poll_id, r.ok) for r in rows) == [("u/1", 1, True), ("v", 2, False)]
+    assert spark.read.parquet(f"{out}/url=v").count() == 1
+
+
 def test_late_poll_takes_back_a_change(spark):
     out = run_stream(spark, [[poll(1, "u", 1, A), poll(3, "u", 3, B)], [poll(2, "u", 2, B)]])
     for name in ("changes", "snapshots", "kpis"):
