@@ -20,13 +20,14 @@ from tablesight.operators import charts as C
 from tablesight.operators import digests, generation, history
 from tablesight.operators import profile as P
 from tablesight.operators import sql_answers
+from tablesight.operators.ordering import positions
 from tablesight.plans import text_jobs
 from tablesight.plans.profile_jobs import ROWS_TABLE, rows_profile
 from tablesight.session import cut_lineage, read_table, scratch_dir
 
 JOBS = (
     "generate_text", "summarize_tables", "themed_analyses", "revise_summaries", "summarize_alerts",
-    "answer_with_sql", "retrieval_answers", "answer_questions", "full_analysis", "goal_reports",
+    "answer_with_sql", "query_results", "retrieval_answers", "answer_questions", "full_analysis", "goal_reports",
     "analyze_arrivals",
 )
 
@@ -161,15 +162,36 @@ def answer_with_sql(spark: SparkSession, tables_dir: str, model=generation.extra
 
     The stored code completions are tried in order; where none of them is safe
     read-only SQL, ``sql_model`` is asked for a query, given the columns and sample
-    rows of the dataset. The query is run on that dataset and its result explained."""
+    rows of the dataset. The query is run on that dataset and its result explained
+    from its first rows, which ``result_json`` holds; :func:`query_results` has all."""
+    questions, code = _stored_code(spark, tables_dir)
+    return query_answers(questions, code, rows_profile(spark, tables_dir), model, sql_model)
+
+
+def _stored_code(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The questions routed to a generated query, and the code that models wrote for them."""
     questions = read_table(spark, tables_dir, "questions").where(rules.route(F.col("question")) == "generated_query")
     code = (read_table(spark, tables_dir, "completions").where((F.col("stage") == "code") & F.col("raw").isNotNull())
             .select("question_id", F.col("completion_id").alias("attempt"), rules.clean_code(F.col("raw")).alias("sql")))
-    return query_answers(questions, code, rows_profile(spark, tables_dir), model, sql_model)
+    return questions, code
 
 
-def query_answers(questions: DataFrame, code: DataFrame, p: P.TableProfile, model, sql_model) -> DataFrame:
-    """Answers to ``questions`` by the first safe query of ``code`` (``question_id, attempt, sql``), or else by ``sql_model``'s."""
+def query_results(spark: SparkSession, tables_dir: str, sql_model=generation.keyword_sql_model) -> DataFrame:
+    """Every row of every generated query's result, once for each distinct query over a dataset:
+    dataset_id, sql, row_no (from 1), result_row (JSON)."""
+    p = rows_profile(spark, tables_dir)
+    answers = sql_answers.run_on_datasets(p.rows, _pairs(chosen_queries(*_stored_code(spark, tables_dir), p, sql_model)))
+    numbered = positions(answers.results, ["pair"], [F.col("position")], name="row_no")
+    return answers.pairs.join(numbered, "pair").select("dataset_id", "sql", "row_no", "result_row")
+
+
+def _pairs(asked: DataFrame) -> list[tuple[str, str]]:
+    """The distinct (dataset, allowed query) pairs."""
+    return [tuple(r) for r in asked.where("sql is not null and rejection is null and dataset_id is not null").select("dataset_id", "sql").distinct().collect()]
+
+
+def chosen_queries(questions: DataFrame, code: DataFrame, p: P.TableProfile, sql_model) -> DataFrame:
+    """``questions`` with ``sql`` and ``rejection``: the first safe query of ``code`` (``question_id, attempt, sql``), or else ``sql_model``'s."""
     spark = questions.sparkSession
     stored = _checked_queries(spark, code)
     schema = digests.schema_digest(p)
@@ -183,22 +205,25 @@ def query_answers(questions: DataFrame, code: DataFrame, p: P.TableProfile, mode
                                        rules.clean_code(F.col("completion")).alias("sql")))
     query = F.min_by(F.struct("sql", "rejection"), F.col("rejection").isNotNull())
     chosen = stored.union(written).groupBy("question_id").agg(query.alias("q")).select("question_id", "q.*")
-    checked = cut_lineage(questions.join(chosen, "question_id", "left"))
-    pairs = [(r["dataset_id"], r["sql"]) for r in
-             checked.where(F.col("sql").isNotNull() & F.col("rejection").isNull())
-             .select("dataset_id", "sql").distinct().collect()]
-    results = sql_answers.run_on_datasets(p.rows, pairs)
+    return cut_lineage(questions.join(chosen, "question_id", "left"))
+
+
+def query_answers(questions: DataFrame, code: DataFrame, p: P.TableProfile, model, sql_model) -> DataFrame:
+    """Each question with its query (see :func:`chosen_queries`), the size and first rows of the result, and an explanation."""
+    checked = chosen_queries(questions, code, p, sql_model)
+    results = sql_answers.run_on_datasets(p.rows, _pairs(checked)).summaries()
     answered = cut_lineage(checked.join(results, ["dataset_id", "sql"], "left"))
     status = (F.when(F.col("sql").isNull(), "no_code").when(F.col("rejection").isNotNull(), "rejected")
-              .otherwise(F.col("status")))
+              .otherwise(F.coalesce("status", F.lit("failed"))))
     prompt = F.concat(F.lit("Explain the answer to the question from the query result.\n\nQuestion: "),
                       F.coalesce("question", F.lit("")), F.lit("\nQuery: "), F.coalesce("sql", F.lit("")),
-                      F.lit("\nResult: "), F.coalesce("result_json", F.lit("none")))
-    inputs = answered.select("question_id", "dataset_id", "sql", status.alias("status"), "result_json",
+                      F.lit("\nResult rows: "), F.coalesce("n_result_rows", F.lit(0)),
+                      F.lit("\nFirst rows: "), F.coalesce("result_json", F.lit("none")))
+    inputs = answered.select("question_id", "dataset_id", "sql", status.alias("status"), "n_result_rows", "result_json",
                              F.coalesce("rejection", "error").alias("problem"), prompt.alias("prompt"))
     explained = generation.generate(inputs.where(F.col("status") == "ok"), "prompt", model, ["question_id"])
     return (inputs.join(explained, "question_id", "left")
-            .select("question_id", "dataset_id", "sql", "status", "result_json",
+            .select("question_id", "dataset_id", "sql", "status", "n_result_rows", "result_json",
                     generation.after_marker(F.col("completion")).alias("explanation"),
                     F.coalesce("problem", "error").alias("error")))
 

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablesight.operators import sql_answers
 from tablesight.plans import chart_jobs, model_jobs
@@ -71,10 +72,30 @@ def test_a_query_that_fails_leaves_the_others(spark, tables):
     rows = spark.read.parquet(f"{tables}/upload_rows.parquet")
     asked = [("shop", "select count(*) as n from data"), ("shop", "select absent from data"),
              ("other", "select units from data where row_id > 27 order by row_id desc"), ("nobody", "select units from data")]
-    got = {(r.dataset_id, r.sql): r for r in sql_answers.run_on_datasets(rows, asked).collect()}
+    got = {(r.dataset_id, r.sql): r for r in sql_answers.run_on_datasets(rows, asked).summaries().collect()}
     assert [got[a].status for a in asked] == ["ok", "failed", "ok", "ok"] and "absent" in got[asked[1]].error
     assert [got[asked[i]].result_json for i in (0, 2, 3)] == ['[{"n":30}]', '[{"units":1},{"units":0}]', "[]"]
-    assert sql_answers.run_on_datasets(rows, []).count() == 0
+    assert sql_answers.run_on_datasets(rows, []).summaries().count() == 0
+
+
+def test_comments_and_semicolons_in_queries(spark, tables):
+    rows = spark.read.parquet(f"{tables}/upload_rows.parquet")
+    asked = [("shop", "select count(*) as n from data -- all rows"), ("shop", "select 'a;b' as t from data limit 1;"),
+             ("shop", "select count(*) as n /* ; */ from data; -- done")]
+    assert [sql_answers.check_sql(spark, sql) for _, sql in asked] == [None] * 3
+    got = {r.sql: r.result_json for r in sql_answers.run_on_datasets(rows, asked).summaries().collect()}
+    assert [got[sql] for _, sql in asked] == ['[{"n":30}]', '[{"t":"a;b"}]', '[{"n":30}]']
+
+
+def test_a_large_result_stays_rows_in_their_order(spark):
+    """A million rows come back as rows written by many tasks, and only the first are shown."""
+    rows = spark.range(1_000_000).select(F.lit("d").alias("dataset_id"), "id")
+    answers = sql_answers.run_on_datasets(rows, [("d", "select id from data order by id desc")])
+    assert answers.results.count() == 1_000_000 and answers.results.rdd.getNumPartitions() > 1
+    head = answers.results.orderBy("position").limit(3).collect()
+    assert [r.result_row for r in head] == ['{"id":999999}', '{"id":999998}', '{"id":999997}']
+    row = answers.summaries().first()
+    assert row.n_result_rows == 1_000_000 and len(json.loads(row.result_json)) == sql_answers.FIRST_ROWS
 
 
 def test_preview_keeps_nan_apart_from_null(spark, tables):
