@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesight.functions import rules
-from tablesight.operators import digests, history, retrieval
+from tablesight.operators import digests, history, nearest, retrieval
 from tablesight.operators import rows as R
 from tablesight.operators import trends
+from tablesight.operators.vector_store import Encoder, VectorStore
+from tablesight.operators.word_vectors import train_word_vectors
 from tablesight.plans.profile_jobs import rows_profile
 from tablesight.session import read_table, scratch_dir
 
@@ -109,7 +111,7 @@ def save_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nearest_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return retrieval.nearest_vectors(read_table(spark, tables_dir, "embeddings"))
+    return nearest.nearest_vectors(read_table(spark, tables_dir, "embeddings"))
 
 
 def retrieval_context(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -120,7 +122,7 @@ def retrieval_context(spark: SparkSession, tables_dir: str) -> DataFrame:
     return question_context(questions, p)
 
 
-def question_context(questions: DataFrame, p, k: int = retrieval.DEFAULT_K) -> DataFrame:
+def question_context(questions: DataFrame, p, k: int = nearest.DEFAULT_K) -> DataFrame:
     texts = R.row_text(p).join(questions.where(F.col("question").isNotNull()).select("dataset_id").distinct(),
                                "dataset_id", "left_semi")
     cands = texts.select("dataset_id", F.col("row_id").alias("cand_id"), F.col("row_id").alias("cand_order"),
@@ -128,7 +130,7 @@ def question_context(questions: DataFrame, p, k: int = retrieval.DEFAULT_K) -> D
     qs = (questions.where(F.col("question").isNotNull())
           .select("dataset_id", F.col("question_id").alias("query_id"),
                   retrieval.hashed_bag_of_words(F.col("question")).alias("vec")))
-    hits = retrieval.exact_top_k(qs, cands, ["dataset_id"], k)
+    hits = nearest.exact_top_k(qs, cands, ["dataset_id"], k)
     ctx = (hits.groupBy(F.col("query_id").alias("question_id"))
            .agg(F.sort_array(F.collect_list(F.struct("rank", "payload"))).alias("h")))
     ctx = ctx.select("question_id", F.size("h").cast("int").alias("n_hits"),
@@ -138,26 +140,27 @@ def question_context(questions: DataFrame, p, k: int = retrieval.DEFAULT_K) -> D
                     F.coalesce("context", F.lit("")).alias("context")))
 
 
-def embed_text(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row texts and questions as vectors from one encoder (the lexical
-    stand-in by default), computed in batch on the executors."""
+def embed_text(spark: SparkSession, tables_dir: str, encoder: Encoder | None = None) -> DataFrame:
+    """Row texts and questions as vectors from one encoder, computed in batch on the executors.
+
+    Without an ``encoder`` one is trained on the row texts first."""
     p = rows_profile(spark, tables_dir)
     rows = R.row_text(p).select(F.lit("row").alias("source"), "dataset_id", F.col("row_id").alias("item_id"), "text")
+    encoder = encoder or train_word_vectors(rows)
     qs = read_table(spark, tables_dir, "questions").select(
         F.lit("question").alias("source"), "dataset_id", F.col("question_id").alias("item_id"),
         F.col("question").alias("text"))
-    both = rows.unionByName(qs)
-    return both.withColumn("embedding", retrieval.hashed_bag_of_words(F.col("text")))
+    return rows.unionByName(qs).withColumn("embedding", encoder(F.col("text")))
 
 
-def index_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write row texts and vectors partitioned by dataset, and read them back."""
-    p = rows_profile(spark, tables_dir)
-    vectors = (R.row_text(p).withColumn("embedding", retrieval.hashed_bag_of_words(F.col("text")))
-               .select("dataset_id", "row_id", "text", "embedding"))
-    path = scratch_dir(spark, "vectors")
-    vectors.write.partitionBy("dataset_id").parquet(path)
-    return spark.read.schema("row_id bigint, text string, embedding array<float>, dataset_id string").parquet(path)
+def index_rows(spark: SparkSession, tables_dir: str, encoder: Encoder = retrieval.hashed_bag_of_words,
+               path: str | None = None) -> DataFrame:
+    """Write row texts and vectors partitioned by dataset, and read them back.
+
+    Given the ``path`` of an index, only rows that it does not hold are encoded."""
+    store = VectorStore(spark, path or scratch_dir(spark, "vectors"), encoder)
+    store.add(R.row_text(rows_profile(spark, tables_dir)))
+    return store.read().select("row_id", "text", "embedding", "dataset_id")
 
 
 def stale_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:

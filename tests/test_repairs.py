@@ -6,7 +6,7 @@ import zipfile
 import numpy as np
 import pytest
 
-from tablesight.operators import generation, retrieval, sql_answers
+from tablesight.operators import generation, nearest, retrieval, sql_answers
 from tablesight.sources import parsers
 from tablesight.streaming import urls
 
@@ -35,8 +35,8 @@ def test_long_cells_and_damaged_workbooks():
 
 def test_tiny_vectors_rank_by_their_distance(spark):
     vectors = spark.createDataFrame([(i, [float(i) * 1e-7, 0.0]) for i in range(8, 0, -1)], "vec_id bigint, embedding array<float>")
-    nearest = {r.query_id: r.vec_id for r in retrieval.nearest_vectors(vectors).where("rank = 1").collect()}
-    assert nearest == {i: i for i in range(1, 9)}
+    closest = {r.query_id: r.vec_id for r in nearest.nearest_vectors(vectors).where("rank = 1").collect()}
+    assert closest == {i: i for i in range(1, 9)}
 
 
 def test_supplied_encoder(spark):
