@@ -2,10 +2,10 @@
 
 Pieces are packed in groups of some ten thousand, enough for tight packing and
 small enough for one task. Within a group a best-fit pass makes a first packing
-and a local search improves it: documents move, or are exchanged one for one or
-two for one, from the emptiest sequence into gaps of fuller ones. Every such
-step raises the sum of squared fills, until the emptiest sequence is empty and
-goes.
+and a local search improves it: documents move, or are exchanged one for one,
+two for one or one for two, from the emptiest sequence into gaps of fuller ones.
+Every such step raises the sum of squared fills. Each sequence that is not full
+is tried, unless the group already has as few as its tokens allow.
 
 Defined results: a null or empty text is its end token alone; repeated rows are
 packed as often as they occur; texts of any length are cut into full sequences,
@@ -20,6 +20,7 @@ import math
 import os
 import re
 import zlib
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,7 +35,6 @@ from tablesight.session import cut_lineage
 
 CAPACITY = 2048
 GROUP_PIECES = 20_000
-PATIENCE = 20
 CACHED_WORDS = 200_000
 END = "<|endoftext|>"
 #: How the byte-level vocabulary splits a text before merging.
@@ -139,38 +139,49 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
 
 
 def _exchange(giver: list[int], taker: list[int], gap: int, sizes: list[int]) -> tuple[tuple, tuple] | None:
-    """What ``giver`` hands over and gets back so that ``taker``'s gap shrinks most: a move, one for one, or two for one."""
+    """What ``giver`` hands over and gets back so that ``taker``'s gap shrinks most: a move, one for one, two for one or one for two.
+
+    Items of one size are the same here, so each size (and pair of sizes) is looked at once."""
+    own, other = ({sizes[i]: i for i in items} for items in (giver, taker))
+    twice = lambda items, one: {sizes[i] + size: (i, j) for size, j in one.items() for i in items if i != j}
+    out = {**twice(giver, own), **{size: (i,) for size, i in own.items()}}
+    singles = {**{size: (i,) for size, i in other.items()}, 0: ()}
     best, choice = 0, None
-    out = [((a,), sizes[a]) for a in giver]
-    out += [((a, b), sizes[a] + sizes[b]) for i, a in enumerate(giver) for b in giver[:i]]
-    back = [((), 0), *(((c,), sizes[c]) for c in taker)]
-    pairs = [((c, d), sizes[c] + sizes[d]) for i, c in enumerate(taker) for d in taker[:i]]
-    for given, size in out:
-        for returned, less in back if len(given) == 2 else back + pairs:
-            if best < size - less <= gap:
-                best, choice = size - less, (given, returned)
+    for given, back in ((out, singles), (own, twice(taker, other))):
+        ordered = sorted(back)
+        for size, items in given.items():
+            at = bisect_left(ordered, size - gap)
+            if at < len(ordered) and size - ordered[at] > best:
+                best, choice = size - ordered[at], (items if isinstance(items, tuple) else (items,), back[ordered[at]])
     return choice
 
 
-def local_search(bins: list[list[int]], sizes: list[int], capacity: int, patience: int = PATIENCE) -> list[list[int]]:
-    """Empty the emptiest bins into the gaps of fuller ones, until ``patience`` bins in a row resist or no bin can be spared."""
+def local_search(bins: list[list[int]], sizes: list[int], capacity: int) -> list[list[int]]:
+    """Empty the emptiest bins into the gaps of fuller ones, until every bin that is not full was tried or none can be spared.
+
+    Bins with the same sizes are the same here: what failed with one is not tried with another until a bin has changed."""
     fill = [sum(sizes[i] for i in b) for b in bins]
+    kind = lambda b: tuple(sorted(sizes[i] for i in bins[b]))
     least = math.ceil(sum(fill) / capacity)
     order = sorted((b for b in range(len(bins)) if fill[b] < capacity), key=lambda b: (fill[b], b))
-    alive, resisted = len(bins), 0
+    kinds, alive, failed = {b: kind(b) for b in order}, len(bins), set()
     for k, giver in enumerate(order):
-        if alive <= least or resisted >= patience:
+        if alive <= least:
             break
         for taker in order[:k:-1]:
-            while bins[giver] and fill[taker] < capacity and fill[taker] >= fill[giver] and (
-                    step := _exchange(bins[giver], bins[taker], capacity - fill[taker], sizes)):
+            while bins[giver] and fill[giver] <= fill[taker] < capacity and (kinds[giver], kinds[taker]) not in failed:
+                step = _exchange(bins[giver], bins[taker], capacity - fill[taker], sizes)
+                if step is None:
+                    failed.add((kinds[giver], kinds[taker]))
+                    break
                 given, returned = step
                 bins[giver] = [i for i in bins[giver] if i not in given] + list(returned)
                 bins[taker] = [i for i in bins[taker] if i not in returned] + list(given)
-                fill[giver], fill[taker] = (sum(sizes[i] for i in bins[b]) for b in (giver, taker))
+                for b in (giver, taker):
+                    fill[b], kinds[b] = sum(sizes[i] for i in bins[b]), kind(b)
             if not bins[giver]:
+                alive -= 1
                 break
-        alive, resisted = (alive - 1, 0) if not bins[giver] else (alive, resisted + 1)
     return [b for b in bins if b]
 
 

@@ -6,9 +6,8 @@ document labels, says how much each passage counts; and the weighted passage
 representation gives the score. A long text with one bad stretch is thus judged
 by the stretches that matter and not by its average.
 
-The model is fitted in numpy on at most ``TRAIN_DOCS`` labelled documents, of
-which at most ``TRAIN_PASSAGES`` evenly spread passages each; scoring reads
-every passage of every text.
+The model is fitted in numpy on at most ``TRAIN_DOCS`` labelled documents.
+Training and scoring read every passage of a text.
 
 Defined results: a null or empty text is one passage without words and gets a
 score like any other; rows without a label or id are not learned from, and of
@@ -32,7 +31,6 @@ from tablesight.llm.batches import annotate, utf8
 
 PASSAGE_WORDS = 64
 TRAIN_DOCS = 6_000
-TRAIN_PASSAGES = 24
 SHAPES, WORDS, HIDDEN, GATES = 256, 768, 32, 16
 ENCODED_PASSAGES = 2_048
 CACHED_WORDS = 200_000
@@ -156,9 +154,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, text_col: str = "text", id
               .orderBy(F.xxhash64(id_col, F.lit(seed)), id_col).limit(train_docs))
 
     def bag(batch: pa.RecordBatch) -> list[pa.Array]:
-        bags = [passage_codes(t) for t in utf8(batch, text_col)]
-        few = [b[np.unique(np.linspace(0, len(b) - 1, TRAIN_PASSAGES).astype(int))] for b in bags]
-        return [pa.array([b.tobytes() for b in few], pa.binary())]
+        return [pa.array([passage_codes(t).tobytes() for t in utf8(batch, text_col)], pa.binary())]
 
     rows = docs.select(id_col, text_col).join(F.broadcast(chosen), id_col)
     rows = annotate(rows, bag, "__bag binary", keep=[id_col, "__label"])

@@ -1,7 +1,8 @@
 """Proportional stratified interleaving of documents into shards.
 
-Within each source the rows are shuffled by a seeded hash and ranked; the rank
-divided by the source's size places a row on a common scale from 0 to 1. In the
+Within each source the rows are shuffled by a seeded hash and ranked; the rank,
+plus a seeded part of one for the source, divided by the source's size places a
+row on a common scale from 0 to 1. In the
 order of that scale every stretch holds the sources in their overall
 proportions, so cutting it into equal stretches gives shards that all match
 the mixture and differ by one row at most.
@@ -29,16 +30,16 @@ BUCKET_ROWS = 4_000
 
 
 def _ranked(rows: DataFrame, groups: list[str], bucket: str, order: list[Column], name: str) -> DataFrame:
-    """Add the 0-based rank ``name`` in ``order`` within ``groups``, and ``group_rows``; ``bucket`` rises with the order."""
+    """Add the 0-based rank ``name`` in ``order`` within ``groups``, and ``__group_rows``; ``bucket`` rises with the order."""
     keys = [*groups, bucket]
-    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("bucket_rows"))
+    sizes = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("__bucket_rows"))
     group = Window.partitionBy(*groups)
-    first = F.sum("bucket_rows").over(group.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1))
-    sizes = sizes.select(*keys, F.coalesce(first, F.lit(0)).alias("first_rank"),
-                         F.sum("bucket_rows").over(group).alias("group_rows"))
+    first = F.sum("__bucket_rows").over(group.orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.select(*keys, F.coalesce(first, F.lit(0)).alias("__first_rank"),
+                         F.sum("__bucket_rows").over(group).alias("__group_rows"))
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     return (rows.withColumn(name, rank).join(sizes, keys)
-            .withColumn(name, F.col("first_rank") + F.col(name) - 1).drop("first_rank"))
+            .withColumn(name, F.col("__first_rank") + F.col(name) - 1).drop("__first_rank"))
 
 
 def interleave(docs: DataFrame, source_col: str = "source", id_col: str = "doc_id", shards: int = 24,
@@ -57,13 +58,15 @@ def interleave(docs: DataFrame, source_col: str = "source", id_col: str = "doc_i
     ties = [F.col(c) for c in docs.columns if c in (id_col, "size", "text_crc32")]
     rows = rows.withColumn("__bucket", F.shiftright("__draw", 64 - bits))
     rows = _ranked(rows, ["__source"], "__bucket", [F.col("__draw"), *ties], "__rank")
-    place = (F.col("__rank") + 0.5) / F.col("group_rows")
-    rows = cut_lineage(rows.withColumn("__place", place).drop("group_rows", "__bucket", "__rank"))
+    # Sources begin at places of their own, so that very many small ones do not all meet in the middle.
+    begin = F.pmod(F.xxhash64(F.lit(seed), "__source"), F.lit(1 << 30)) / F.lit(float(1 << 30))
+    place = (F.col("__rank") + begin) / F.col("__group_rows")
+    rows = cut_lineage(rows.withColumn("__place", place).drop("__group_rows", "__bucket", "__rank"))
     rows = rows.withColumns({"__all": F.lit(0), "__bucket": F.floor(F.col("__place") * 2**bits)})
     rows = _ranked(rows, ["__all"], "__bucket", [F.col("__place"), F.col("__draw"), *ties], "__rank")
-    shard = F.expr(f"({shards} * __rank + {shards - 1}) div group_rows")
+    shard = F.expr(f"({shards} * __rank + {shards - 1}) div __group_rows")
     rows = rows.withColumn("shard", shard.cast("int"))
-    rows = rows.withColumn("slot", F.expr(f"__rank - (shard * group_rows) div {shards}"))
+    rows = rows.withColumn("slot", F.expr(f"__rank - (shard * __group_rows) div {shards}"))
     return rows.select(*[c for c in docs.columns if c not in ("shard", "slot")], "shard", "slot")
 
 

@@ -34,6 +34,16 @@ def test_shards_of_odd_tables(spark, made_up_docs, no_docs, tmp_path):
     assert {(r.doc_id, r.text) for r in back.collect()} == {(r.doc_id, r.text) for r in made_up_docs.collect()}
 
 
+def test_very_many_small_sources_are_spread(spark):
+    """24,000 sources of one row beside one of 24,000: every shard gets its part of both."""
+    docs = spark.range(48_000).selectExpr("id as doc_id", "if(id < 24000, 'large', concat('s', id)) as source", "id as group_rows",
+                                          "id as bucket_rows", "id as first_rank")
+    found = sharding.interleave(docs, shards=24).toPandas()
+    small = (found["source"] != "large").groupby(found["shard"]).sum()
+    assert (small.size, small.min() > 850, small.max() < 1150) == (24, True, True)
+    assert (found["group_rows"] == found["doc_id"]).all() and (found["first_rank"] == found["doc_id"]).all()
+
+
 def slow_words(text):
     lower = re.sub("[A-Z]", lambda m: m[0].lower(), text or "")
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lower)
@@ -112,3 +122,11 @@ def test_local_search_empties_bins():
     after = packing.local_search([list(b) for b in first], sizes, 2048)
     assert sorted(i for b in after for i in b) == list(range(5_000)) and len(after) <= len(first)
     assert max(sum(sizes[i] for i in b) for b in after) <= 2048
+
+
+def test_local_search_of_many_equal_and_many_large_documents():
+    """Groups as large as one task packs them; the search must end, with as few bins as the sizes allow."""
+    sizes = [30] * 20_000
+    assert len(packing.local_search(packing.best_fit(sizes, 2048), sizes, 2048)) == -(-20_000 // 68)
+    sizes = np.random.default_rng(2).integers(1025, 1300, 6_000).tolist()
+    assert len(packing.local_search(packing.best_fit(sizes, 2048), sizes, 2048)) == 6_000
