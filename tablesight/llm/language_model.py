@@ -39,7 +39,7 @@ from tablesight.llm.batches import annotate, slices, utf8
 from tablesight.session import cut_lineage
 
 END = b""
-OUTPUTS, CLASSES, WIDTH = 1024, 256, 16
+OUTPUTS, CLASSES, WIDTH = 2048, 256, 16
 SENT_WORDS = 1 << 18
 FLUSHED_WORDS = 400_000
 NOISE, SHARED_NOISE = 16, 64
