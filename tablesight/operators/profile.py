@@ -320,6 +320,10 @@ def quality_signals(p: TableProfile) -> DataFrame:
 
 # ---------------------------------------------------------------- profile report
 
+#: How much of a frequent value the report shows.
+SHOWN_CHARS = 60
+
+
 def profile_report(p: TableProfile) -> DataFrame:
     """Ordered observations per dataset: shape, missing values, text classes,
     identifiers, variability, skew and strong pairs."""
@@ -329,6 +333,9 @@ def profile_report(p: TableProfile) -> DataFrame:
     shape = table_shape(p)
     moments = _with_moments(p)
     text_ndv = p.ndv.where(F.col("kind") == TEXT)
+    counted = F.struct("rank", F.format_string("%s (%d)", F.substr("value", F.lit(1), F.lit(SHOWN_CHARS)), F.col("count")).alias("text"))
+    top = (top_values(p).groupBy(*p.by, "column_name")
+           .agg(F.array_join(F.sort_array(F.collect_list(counted))["text"], ", ").alias("listed")))
     no_missing = (p.stats.groupBy(*p.by).agg(F.sum("missing").alias("__t"))
                   .where(F.col("__t") == 0))
     parts = [
@@ -345,11 +352,11 @@ def profile_report(p: TableProfile) -> DataFrame:
             F.format_string("Column '%s' has %d missing values.", F.col("column_name"), F.col("missing"))),
         no_missing.select(*p.by, F.lit(3), F.lit(0), F.lit(0), F.lit("no_missing"), null_s, null_s,
                           F.lit(None).cast("double"), F.lit("No column has missing values.")),
-        text_ndv.where(F.col("ndv") > 0).select(
+        text_ndv.where(F.col("ndv") > 0).join(top, [*p.by, "column_name"]).select(
             *p.by, F.lit(4), "ordinal", F.lit(0), F.lit("top_values"), "column_name", null_s,
             F.col("ndv").cast("double"),
-            F.format_string("Column '%s' has %d distinct values; its most frequent values are listed.",
-                            F.col("column_name"), F.col("ndv"))),
+            F.format_string("Column '%s' has %d distinct values, most often: %s.",
+                            F.col("column_name"), F.col("ndv"), F.col("listed"))),
         text_ndv.select(
             *p.by, F.lit(4), "ordinal", F.lit(1), F.lit("cardinality"), "column_name", null_s,
             F.col("ndv").cast("double"),

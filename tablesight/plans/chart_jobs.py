@@ -13,7 +13,7 @@ JOBS = (
     "histogram", "density_curve", "box_stats", "bar_counts", "scatter_points",
     "detect_time_column", "sort_by_time", "time_series", "trend_direction", "chart_catalog",
     "preview", "sample_rows", "example_values", "non_null_values", "format_numbers",
-    "row_text", "row_text_sparse", "monthly_trends", "change_drivers",
+    "row_text", "row_text_sparse", "monthly_trends", "change_drivers", "metric_alerts",
 )
 
 
@@ -91,3 +91,8 @@ def monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return trends.change_drivers(rows_profile(spark, tables_dir))
+
+
+def metric_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weeks in which units, revenue or cost left the range of the twelve weeks before."""
+    return trends.metric_alerts(rows_profile(spark, tables_dir))

@@ -7,7 +7,7 @@ dataset's row order; the other columns are the analysed data columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesight import schema
@@ -137,30 +137,36 @@ def profile_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return P.profile_report(rows_profile(spark, tables_dir))
 
 
+def _region_segments(p: P.TableProfile) -> P.TableProfile:
+    """Every (dataset, region) segment as a table of its own. Region spellings are
+    normalised, so 'North', 'north ' and 'NORTH' are one segment.
+
+    A segment's key is its name after a mark, and a missing region is the empty key,
+    so that missing regions meet in joins as well and no name is taken for them."""
+    key = F.coalesce(F.concat(F.lit("="), normalised(F.col("region"))), F.lit(""))
+    return P.TableProfile(p.rows.withColumn("segment", key).drop("region"),
+                          schema.RowsLayout(by=("dataset_id", "segment"), row_id="row_id"))
+
+
+def _segment_name(segment: Column) -> Column:
+    return F.when(segment != "", F.substr(segment, F.lit(2)))
+
+
 def segment_kpis(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The KPI table of every (dataset, region) segment. Region spellings are
-    normalised (trimmed, lower-cased) so 'North', 'north ' and 'NORTH' are one
-    segment; rows without a region form their own segment."""
-    rows = rows_profile(spark, tables_dir).rows
-    rows = rows.withColumn("segment", F.coalesce(F.lower(F.trim("region")), F.lit("(none)"))).drop("region")
-    p = P.TableProfile(rows, schema.RowsLayout(by=("dataset_id", "segment"), row_id="row_id"))
-    return P.kpi_table(p)
+    """The KPI table of every (dataset, region) segment; ``segment`` is null for rows without a region."""
+    kpis = P.kpi_table(_region_segments(rows_profile(spark, tables_dir)))
+    return kpis.withColumn("segment", _segment_name(F.col("segment")))
 
 
 def segment_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality signals of every region segment of a dataset, each judged as a table
-    of its own; ``dataset_wide`` tells those the whole dataset shows as well.
-
-    Inside, a segment's key is its name after a mark, and a missing region is the
-    empty key, so that missing regions meet in joins as well."""
+    of its own; ``dataset_wide`` tells those the whole dataset shows as well."""
     whole = rows_profile(spark, tables_dir)
-    key = F.coalesce(F.concat(F.lit("="), normalised(F.col("region"))), F.lit(""))
-    segments = P.TableProfile(whole.rows.withColumn("segment", key).drop("region"),
-                              schema.RowsLayout(by=("dataset_id", "segment"), row_id="row_id"))
+    segments = _region_segments(whole)
     found, wide = P.quality_signals(segments).alias("s"), P.quality_signals(whole).alias("w")
     same = F.lit(True)
     for name in ("dataset_id", "signal", "column_name", "other_column"):
         same = same & F.col(f"s.{name}").eqNullSafe(F.col(f"w.{name}"))
     return found.join(wide, same, "left").select(
-        "s.dataset_id", F.when(F.col("s.segment") != "", F.substr("s.segment", F.lit(2))).alias("segment"), "s.position",
+        "s.dataset_id", _segment_name(F.col("s.segment")).alias("segment"), "s.position",
         "s.signal", "s.column_name", "s.other_column", "s.value", F.col("w.signal").isNotNull().alias("dataset_wide"))

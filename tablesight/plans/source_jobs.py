@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tablesight.functions import rules
 from tablesight.functions.keywords import DOMAIN_KEYWORDS
 from tablesight.functions.text import display_number_or_na, exact_mean_text
-from tablesight.operators import arrivals, file_tables
+from tablesight.operators import arrivals, cleaning, file_tables
 from tablesight.session import cut_lineage, path_exists, read_table, scratch_dir
 from tablesight.sources import remote, sinks, uploads
 
 JOBS = (
     "read_csv", "read_json", "read_workbooks", "read_auto", "read_text", "ingest_uploads",
     "file_kpis", "infer_domain", "write_csv", "write_reports", "export_reports", "read_urls", "schema_changes",
-    "combine_uploads",
+    "combine_uploads", "clean_rows",
 )
 
 
@@ -181,3 +181,14 @@ def combine_uploads(spark: SparkSession, tables_dir: str) -> DataFrame:
      .write.partitionBy("table_id").parquet(f"{target}/rows"))
     chosen.where(F.col("reason").isNotNull()).select("file_id", "reason").write.parquet(f"{target}/left_out")
     return file_tables.combined_columns(columns, chosen)
+
+
+def clean_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every dataset made fit for analysis, written by dataset; rows whose date can't be read are also listed with its text."""
+    path = scratch_dir(spark, "clean")
+    cleaned = cut_lineage(cleaning.clean_rows(read_table(spark, tables_dir, "upload_rows")))
+    cleaned.where("date_status = 'unreadable'").select("dataset_id", "row_id", "order_date").write.parquet(f"{path}/unreadable")
+    names = [c for c in (x.split(" ")[0] for x in ROWS_SCHEMA.split(", ")) if c != "order_date"]
+    cleaned = cleaned.select(*names[:2], "order_ts", "date_status", *names[2:])
+    cleaned.hint("rebalance", "dataset_id").write.partitionBy("dataset_id").parquet(f"{path}/rows")
+    return spark.read.schema(cleaned.schema).parquet(f"{path}/rows").select(cleaned.columns)

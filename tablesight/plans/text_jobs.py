@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tablesight.functions import rules
 from tablesight.operators import digests, history, nearest, retrieval
 from tablesight.operators import rows as R
+from tablesight.operators import answer_cache as answers
 from tablesight.operators import trends
 from tablesight.operators.vector_store import Encoder, VectorStore
 from tablesight.operators.word_vectors import train_word_vectors
@@ -19,7 +20,7 @@ JOBS = (
     "route_questions", "tag_goals", "clean_completions", "highlight_periods", "stats_digest",
     "schema_digest", "append_sessions", "append_feedback", "recent_sessions", "session_digest",
     "list_analyses", "get_analyses", "save_analyses", "nearest_rows", "retrieval_context",
-    "embed_text", "index_rows", "stale_analyses",
+    "embed_text", "index_rows", "stale_analyses", "answer_cache",
 )
 
 
@@ -166,3 +167,8 @@ def index_rows(spark: SparkSession, tables_dir: str, encoder: Encoder = retrieva
 def stale_analyses(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Saved analyses to run again, as their dataset got rows since."""
     return trends.overtaken_analyses(read_table(spark, tables_dir, "analyses"), read_table(spark, tables_dir, "upload_rows"))
+
+
+def answer_cache(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every question asked about a dataset, whatever its case and spacing, with its newest answer and that answer's age in rows."""
+    return answers.cached_answers(*[read_table(spark, tables_dir, name) for name in ("questions", "completions", "upload_rows")])
