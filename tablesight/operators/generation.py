@@ -108,6 +108,36 @@ def generate(df: DataFrame, prompt_col: str, model: Model, key_cols: Sequence[st
     return src.mapInPandas(_run_model(model, prompt_col, key_cols, batch_size), schema)
 
 
+LEDGER_SCHEMA = "digest string, completion string, error string"
+ROUND_PROMPTS = 20_000
+
+
+def generate_once(df: DataFrame, prompt_col: str, model: Model, key_cols: Sequence[str], ledger: str,
+                  batch_size: int = 16, round_prompts: int = ROUND_PROMPTS) -> DataFrame:
+    """As :func:`generate`, but each different prompt is asked once, and its completion kept in the table ``ledger``.
+
+    The prompts go in rounds that are stored one by one. A job that broke off, or a
+    later one, asks only for prompts that have no completion yet; a failed call is
+    tried again by the next job. A NULL prompt is not asked."""
+    from tablesight.session import cut_lineage, path_exists
+
+    spark = df.sparkSession
+    stored = lambda: (spark.read.schema(LEDGER_SCHEMA).parquet(ledger) if path_exists(spark, ledger)
+                      else spark.createDataFrame([], LEDGER_SCHEMA))
+    asked = df.withColumn("__digest", F.sha2(F.col(prompt_col), 256))
+    new = (asked.where("__digest is not null").select(F.col("__digest").alias("digest"), F.col(prompt_col).alias("prompt"))
+           .dropDuplicates(["digest"]).join(stored().where("error is null"), "digest", "left_anti"))
+    new = cut_lineage(new)
+    rounds = -(-new.count() // round_prompts)
+    for i in range(rounds):
+        part = new.where(F.pmod(F.xxhash64("digest"), F.lit(rounds)) == i)
+        generate(part, "prompt", model, ["digest"], batch_size).write.mode("append").parquet(ledger)
+    # A completion wins over the errors of earlier attempts.
+    last = stored().groupBy("digest").agg(F.max("completion").alias("completion"), F.max("error").alias("error"))
+    last = last.select(F.col("digest").alias("__digest"), "completion", F.when(F.col("completion").isNull(), F.col("error")).alias("error"))
+    return asked.join(last, "__digest", "left").select(*key_cols, "completion", "error")
+
+
 def after_marker(text: Column, marker: str = SUMMARY_MARKER) -> Column:
     """The text after the last exact ``marker``, trimmed; all of it without one."""
     return F.trim(F.when(text.contains(marker), F.substring_index(text, marker, -1)).otherwise(text))

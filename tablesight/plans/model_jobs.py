@@ -79,13 +79,16 @@ def _signal_text(p: P.TableProfile) -> DataFrame:
 
 # ---------------------------------------------------------------- generic generation
 
-def generate_text(spark: SparkSession, tables_dir: str, model=generation.extractive_model) -> DataFrame:
+def generate_text(spark: SparkSession, tables_dir: str, model=generation.extractive_model,
+                  ledger: str | None = None) -> DataFrame:
     """Run the model over a table of prompts -- here one per recorded completion
-    (its stage and text) -- returning each completion or its error."""
+    (its stage and text) -- returning each completion or its error.
+
+    Equal prompts are asked once, and with the ``ledger`` of earlier runs only new ones."""
     c = read_table(spark, tables_dir, "completions")
     prompts = c.select("completion_id", F.when(F.col("raw").isNotNull(), F.concat(
         F.lit("Condense this "), F.col("stage"), F.lit(" output.\n\n"), F.col("raw"))).alias("prompt"))
-    out = generation.generate(prompts, "prompt", model, ["completion_id", "prompt"])
+    out = generation.generate_once(prompts, "prompt", model, ["completion_id", "prompt"], ledger or scratch_dir(spark, "prompts"))
     return out.select("completion_id", "prompt", "completion", "error")
 
 

@@ -30,6 +30,29 @@ def test_short_summaries_are_retried_once(spark):
     assert r.attempts == 2 and len(r.text) >= 100
 
 
+def test_finished_prompts_are_not_asked_again(spark, tmp_path):
+    """A made-up model that fails on one prompt at first; equal prompts are asked once."""
+    calls = spark.sparkContext.accumulator(0)
+
+    def model(broken):
+        def answer(prompts):
+            if broken and "bad" in prompts:
+                raise RuntimeError("down")
+            calls.add(len(prompts))
+            return [p.upper() for p in prompts]
+        return answer
+
+    ledger = f"{tmp_path}/ledger"
+    table = spark.createDataFrame([(1, "a"), (2, "a"), (3, "bad"), (4, None), (5, "b")], "id int, prompt string")
+    ask = lambda df, broken: {r.id: (r.completion, r.error) for r in generation.generate_once(
+        df, "prompt", model(broken), ["id"], ledger, round_prompts=1).collect()}
+    assert ask(table, True) == {1: ("A", None), 2: ("A", None), 3: (None, "RuntimeError: down"), 4: (None, None), 5: ("B", None)}
+    assert calls.value == 2
+    more = table.union(spark.createDataFrame([(6, "new")], table.schema))
+    assert ask(more, False)[3] == ("BAD", None) and calls.value == 4
+    assert ask(more, False)[6] == ("NEW", None) and calls.value == 4
+
+
 def test_text_after_last_marker(spark):
     df = spark.createDataFrame([("intro Summary: a Summary: final",), ("no marker",)], "t string")
     assert [r[0] for r in df.select(generation.after_marker(F.col("t"))).collect()] == ["final", "no marker"]
