@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablesight.operators import charts as C
+from tablesight.operators import forecasts
 from tablesight.operators import rows as R
 from tablesight.operators import trends
 from tablesight.plans.profile_jobs import rows_profile
@@ -14,6 +15,7 @@ JOBS = (
     "detect_time_column", "sort_by_time", "time_series", "trend_direction", "chart_catalog",
     "preview", "sample_rows", "example_values", "non_null_values", "format_numbers",
     "row_text", "row_text_sparse", "monthly_trends", "change_drivers", "metric_alerts",
+    "forecast_metrics",
 )
 
 
@@ -96,3 +98,8 @@ def change_drivers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def metric_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weeks in which units, revenue or cost left the range of the twelve weeks before."""
     return trends.metric_alerts(rows_profile(spark, tables_dir))
+
+
+def forecast_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly units, revenue and cost three months ahead, and how well such forecasts held before."""
+    return forecasts.forecast_metrics(rows_profile(spark, tables_dir))
