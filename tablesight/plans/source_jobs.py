@@ -5,20 +5,22 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablesight.functions import rules
 from tablesight.functions.keywords import DOMAIN_KEYWORDS
 from tablesight.functions.text import display_number_or_na, exact_mean_text
-from tablesight.operators import arrivals, cleaning, file_tables
+from tablesight.operators import arrivals, cleaning, drawings, file_tables, profile
+from tablesight.operators.profile import TableProfile
+from tablesight.plans.profile_jobs import rows_profile
 from tablesight.session import cut_lineage, path_exists, read_table, scratch_dir
 from tablesight.sources import remote, sinks, uploads
 
 JOBS = (
     "read_csv", "read_json", "read_workbooks", "read_auto", "read_text", "ingest_uploads",
     "file_kpis", "infer_domain", "write_csv", "write_reports", "export_reports", "read_urls", "schema_changes",
-    "combine_uploads", "clean_rows",
+    "combine_uploads", "clean_rows", "dataset_reports",
 )
 
 
@@ -127,30 +129,60 @@ def write_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return back.select("analysis_id", "analysis_type", F.col("value").alias("text"))
 
 
-def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One HTML report per saved analysis: its escaped result and the KPI lines
-    (mean and max per numeric column) of its dataset; files are written too."""
-    from tablesight.operators import profile as P
-    from tablesight.plans.profile_jobs import rows_profile
-
-    p = rows_profile(spark, tables_dir)
-    stats_ = P._with_moments(p)
+def _kpi_lines(p: TableProfile) -> DataFrame:
+    """Mean and max of every numeric column of each dataset, as one line of text each."""
     line = F.concat(F.col("column_name"), F.lit(": mean "),
                     exact_mean_text(F.col("dec_sum"), F.col("dec_count"), F.col("count"), F.col("mean")),
                     F.lit(", max "), display_number_or_na(F.col("max")))
-    kpis = (stats_.groupBy("dataset_id")
+    return (profile._with_moments(p).groupBy("dataset_id")
             .agg(F.sort_array(F.collect_list(F.struct("ordinal", line.alias("line")))).alias("__k"))
             .select("dataset_id", F.transform("__k", lambda e: e["line"]).alias("kpi_lines")))
+
+
+def _summary_html(result: Column) -> Column:
+    return F.replace(sinks.html_escape(result), F.lit("\n"), F.lit("<br>"))
+
+
+def export_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One HTML report per saved analysis: its escaped result and the KPI lines
+    (mean and max per numeric column) of its dataset; files are written too."""
+    kpis = _kpi_lines(rows_profile(spark, tables_dir))
     analyses = read_table(spark, tables_dir, "analyses")
-    summary_html = F.replace(sinks.html_escape(F.col("result")), F.lit("\n"), F.lit("<br>"))
     out = (analyses.join(kpis, "dataset_id", "left")
-           .select("analysis_id", "dataset_id", summary_html.alias("summary_html"),
+           .select("analysis_id", "dataset_id", _summary_html(F.col("result")).alias("summary_html"),
                    F.coalesce("kpi_lines", F.array().cast("array<string>")).alias("kpi_lines")))
     out = out.withColumn("html", sinks.html_document(F.col("analysis_id"), F.col("summary_html"), F.col("kpi_lines")))
     sinks.write_files(out.select(F.concat("analysis_id", F.lit(".html")).alias("name"), "html"), scratch_dir(spark, "html"))
     return out
 
 
+def dataset_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One illustrated HTML report per dataset: its newest summary, its KPI lines and
+    a drawing of every chart that applies to it; files are written too.
+
+    A chart that applies but has no values to show, such as a series whose values all
+    lack a time, is an empty drawing."""
+    p = rows_profile(spark, tables_dir)
+    is_summary = (F.lower(F.trim("analysis_type")) == "summary") & F.col("result").rlike(r"\S")
+    newest = (read_table(spark, tables_dir, "analyses").where(is_summary).groupBy("dataset_id")
+              .agg(F.max_by(F.struct("analysis_id", "result"), F.struct("ts", "analysis_id")).alias("a"))
+              .select("dataset_id", "a.analysis_id", _summary_html(F.col("a.result")).alias("summary_html")))
+    figures = drawings.figures(p).groupBy("dataset_id").agg(F.sort_array(F.collect_list(F.struct("chart", "svg"))).alias("figures"))
+    no_lines = F.array().cast("array<string>")
+    out = (p.datasets.join(newest, "dataset_id", "left").join(_kpi_lines(p), "dataset_id", "left").join(figures, "dataset_id", "left")
+           .select("dataset_id", "analysis_id", F.coalesce("summary_html", F.lit("")).alias("summary_html"),
+                   F.coalesce("kpi_lines", no_lines).alias("kpi_lines"),
+                   F.coalesce(F.transform("figures", lambda f: f["chart"]), no_lines).alias("charts"),
+                   F.coalesce("figures", F.array().cast("array<struct<chart:string,svg:string>>")).alias("figures")))
+    html = sinks.html_document(F.col("dataset_id"), F.col("summary_html"), F.col("kpi_lines"), F.col("figures"))
+    out, path = out.withColumn("html", html).drop("figures"), scratch_dir(spark, "dataset-reports")
+    out.write.parquet(f"{path}/table")  # drawn once, for the files and for the result
+    written = spark.read.schema(out.schema).parquet(f"{path}/table")
+    name = F.concat(F.url_encode("dataset_id"), F.lit(".html")).alias("name")
+    sinks.write_files(written.select(name, "html"), f"{path}/reports")
+    return written
+
+
 def read_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every recorded response as a table, one row per cell; what did not answer or
     holds no table is one row with the error."""
