@@ -60,30 +60,38 @@ def histogram(p: P.TableProfile) -> DataFrame:
                     F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
 
 
-def _kde_partial_sums(group_cols: list[str], points: int):
-    """Per task: for each (dataset, column) in the batch, the weighted kernel
-    sums of its values at every grid point, computed with NumPy in chunks."""
+#: Cells of the density curve are half a bandwidth wide. With this many terms, the series of a
+#: kernel at most a quarter of a bandwidth from its cell's centre is exact to 1e-16 of its peak.
+KERNEL_TERMS = 16
+
+
+def _kernel_sums(group_cols: list[str], points: int):
+    """Per batch of cells: the sums of the kernels of their values at every point.
+
+    A kernel ``exp(-(y - d)^2 / 2)`` around ``d`` is ``exp(-y^2 / 2)`` times the sum of
+    ``He_k(y) d^k / k!`` (Hermite polynomials), so the powers of ``d``, summed over a
+    cell, stand for all of its values."""
     import numpy as np
     import pandas as pd
+    from numpy.polynomial.hermite_e import hermeval
+
+    factorials = np.array([math.factorial(k) for k in range(KERNEL_TERMS)], dtype=np.float64)
 
     def run(batches):
         for pdf in batches:
-            if pdf.empty:
-                continue
             out = []
             for keys, g in pdf.groupby(group_cols, sort=False, dropna=False):
-                lo, hi, bw = float(g["min"].iloc[0]), float(g["max"].iloc[0]), float(g["bw"].iloc[0])
-                step = float(g["step"].iloc[0])
-                x = lo + np.arange(points, dtype=np.float64) * step
-                x[-1] = hi
-                vals = g["value"].to_numpy(dtype=np.float64)
-                weights = g["__w"].to_numpy(dtype=np.float64)
-                sums = np.zeros(points)
-                for s0 in range(0, len(vals), 8192):
-                    z = (x[None, :] - vals[s0:s0 + 8192, None]) / bw
-                    sums += (weights[s0:s0 + 8192, None] * np.exp(-z * z / 2)).sum(axis=0)
-                keys = keys if isinstance(keys, tuple) else (keys,)
-                frame = pd.DataFrame({"point": np.arange(1, points + 1, dtype=np.int32), "kernel_sum": sums})
+                low, high, bw, step = (float(g[c].iloc[0]) for c in ("min", "max", "bw", "step"))
+                x = low + np.arange(points, dtype=np.float64) * step
+                x[-1] = high
+                series = np.stack(g["powers"].to_numpy()) / factorials
+                centres, sums = g["centre"].to_numpy(dtype=np.float64), np.zeros(points)
+                for s0 in range(0, len(centres), 4096):
+                    y = (x[None, :] - centres[s0:s0 + 4096, None]) / bw
+                    y = np.clip(y, -40.0, 40.0)  # a kernel is zero there
+                    terms = hermeval(y, series[s0:s0 + 4096].T[:, :, None], tensor=False)
+                    sums += (np.exp(-y * y / 2) * terms).sum(axis=0)
+                frame = pd.DataFrame({"point": np.arange(1, points + 1, dtype=np.int32), "kernel_sum": np.maximum(sums, 0.0)})
                 for name, value in zip(group_cols, keys):
                     frame[name] = value
                 out.append(frame)
@@ -96,25 +104,26 @@ def density_curve(p: P.TableProfile, points: int = DENSITY_POINTS) -> DataFrame:
     """Gaussian KDE (bandwidth s * m^(-1/5)) at ``points`` even points from min
     to max, scaled by m times the histogram bin width.
 
-    Repeated values are counted first (partial aggregation), then each task
-    sums the kernels of its distinct values at every grid point with NumPy and
-    emits one partial sum per point; a final sum merges the tasks. Exact, and
-    no task holds more than its own share of a column."""
+    Values are first summed up by cells of half a bandwidth (partial aggregation), so
+    neither the shuffle nor the work at the points grows with the rows of a column."""
     b = histogram_bounds(p).where((F.col("count") >= 2) & (F.col("std") > 0))
     m = F.col("count").cast("double")
     b = b.select(*p.by, "column_name", "count", "min", "max",
                  (F.col("std") * F.pow(m, -0.2)).alias("bw"),
                  ((F.col("max") - F.col("min")) / (points - 1)).alias("step"),
                  ((F.col("max") - F.col("min")) / F.col("k")).alias("w"))
-    distinct_values = p.cells.groupBy(*p.by, "column_name", "value").agg(F.count(F.lit(1)).alias("__w"))
-    keyed = distinct_values.join(b.select(*p.by, "column_name", "min", "max", "step", "bw"), p.key("column_name"))
-    group_cols = p.key("column_name")
-    fields = {f.name: f.dataType.simpleString() for f in keyed.schema.fields}
+    group_cols, scale = p.key("column_name"), ["min", "max", "step", "bw"]
+    centre = F.col("min") + (F.floor((F.col("value") - F.col("min")) / F.col("bw") * 2) + 0.5) * F.col("bw") / 2
+    valued = p.cells.join(b.select(*group_cols, *scale), group_cols).withColumn("centre", centre)
+    away = (F.col("value") - F.col("centre")) / F.col("bw")
+    cells = valued.select(*group_cols, *scale, "centre", away.alias("d1")).withColumns(
+        {f"d{k}": F.pow("d1", F.lit(k)) for k in range(2, KERNEL_TERMS)}).groupBy(*group_cols, *scale, "centre").agg(
+        F.array(F.count(F.lit(1)).cast("double"), *[F.sum(f"d{k}") for k in range(1, KERNEL_TERMS)]).alias("powers"))
+    fields = {f.name: f.dataType.simpleString() for f in cells.schema.fields}
     schema = ", ".join([f"{c} {fields[c]}" for c in group_cols] + ["point int", "kernel_sum double"])
-    partial = keyed.mapInPandas(_kde_partial_sums(group_cols, points), schema)
+    partial = cells.mapInPandas(_kernel_sums(group_cols, points), schema)
     sums = partial.groupBy(*group_cols, "point").agg(F.sum("kernel_sum").alias("kernel_sum"))
-    grid = b.select(*p.by, "column_name", "count", "min", "max", "step", "bw", "w",
-                    F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
+    grid = b.select(*group_cols, "count", *scale, "w", F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
     x = F.when(F.col("point") == points, F.col("max")).otherwise(F.col("min") + (F.col("point") - 1) * F.col("step"))
     dens = F.coalesce(F.col("kernel_sum"), F.lit(0.0)) / (F.col("count") * F.col("bw") * math.sqrt(2 * math.pi))
     return (grid.join(sums, p.key("column_name", "point"), "left")
