@@ -102,3 +102,27 @@ def test_preview_keeps_nan_apart_from_null(spark, tables):
     rows = {r.row_id: r.revenue for r in chart_jobs.preview(spark, tables).where("dataset_id = 'shop'").collect()}
     assert rows[4] != rows[4] and rows[4] is not None
     assert 5 not in rows or rows[5] is None
+
+
+def test_a_query_about_many_datasets_is_one_job(spark):
+    """Each dataset has its own answer in its own order, though they share a job; one dataset's zero fails that dataset alone."""
+    rows = spark.range(1200).selectExpr("concat('d', id % 40) as dataset_id", "id div 40 as n", "if(id % 40 = 7, 0, 1) as one")
+    queries = ["select n from data order by n desc", "with t as (select n from data where n > 27) select count(*) as c from t;",
+               "select n, row_number() over (order by n desc) as r from data order by r limit 2", "select max(n div one) as m from data",
+               "select count(*) as c from data where n > (select avg(n) from data)", "select count(*) as c from data where n < 0"]
+    asked = [(f"d{d}", sql) for sql in queries for d in [*range(40), "none"]]
+    jobs = lambda: len(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+    before = jobs()
+    answers = sql_answers.run_on_datasets(rows, [a for a in asked if a[1] in queries[:3]])
+    assert jobs() - before < 40
+    got = {(r.dataset_id, r.sql): r for r in answers.summaries(first_rows=30).collect()}
+    for d in range(40):
+        ordered, counted, first = [json.loads(got[f"d{d}", sql].result_json) for sql in queries[:3]]
+        assert [r["n"] for r in ordered] == list(range(29, -1, -1)) and counted == [{"c": 2}]
+        assert first == [{"n": 29, "r": 1}, {"n": 28, "r": 2}]
+    assert [got["dnone", sql].result_json for sql in queries[:3]] == ["[]", '[{"c":0}]', "[]"]
+    rest = [a for a in asked if a[1] in queries[3:] and a[0] in ("d1", "d7", "d9", "dnone")]
+    got = {(r.dataset_id, r.sql): (r.status, r.result_json) for r in sql_answers.run_on_datasets(rows, rest).summaries().collect()}
+    assert [got[d, queries[3]][0] for d in ("d1", "d7", "d9", "dnone")] == ["ok", "failed", "ok", "ok"]
+    assert [got[d, queries[4]][1] for d in ("d1", "d7", "dnone")] == ['[{"c":15}]', '[{"c":15}]', '[{"c":0}]']
+    assert [got[d, queries[5]][1] for d in ("d1", "dnone")] == ['[{"c":0}]'] * 2
