@@ -200,10 +200,14 @@ def chosen_queries(questions: DataFrame, code: DataFrame, p: P.TableProfile, sql
     schema = digests.schema_digest(p)
     prompt = F.concat(F.lit("Write one SQL query over the table data that answers the question.\n\nColumns:\n"),
                       _lines(F.col("schema_lines")), F.lit("\nSample rows:\n"), F.array_join("sample_rows", "\n"),
-                      F.lit("\nQuestion: "), F.coalesce("question", F.lit("")))
+                      F.lit("\nQuestion: "), F.col("question"))
+    # What is asked again about a dataset has the same prompt, which the model answers once.
+    asked = F.coalesce("question", F.lit("")).alias("question")
     open_questions = (questions.join(stored.where(F.col("rejection").isNull()), "question_id", "left_anti")
-                      .join(schema, "dataset_id").select("question_id", prompt.alias("prompt")))
-    written = _checked_queries(spark, generation.generate(open_questions, "prompt", sql_model, ["question_id"])
+                      .select("question_id", "dataset_id", asked))
+    prompts = open_questions.select("dataset_id", "question").distinct().join(schema, "dataset_id").select("dataset_id", "question", prompt.alias("prompt"))
+    answers = generation.generate(prompts, "prompt", sql_model, ["dataset_id", "question"])
+    written = _checked_queries(spark, open_questions.join(answers, ["dataset_id", "question"])
                                .select("question_id", F.lit(1).alias("attempt"),
                                        rules.clean_code(F.col("completion")).alias("sql")))
     query = F.min_by(F.struct("sql", "rejection"), F.col("rejection").isNotNull())
