@@ -94,3 +94,16 @@ def test_format_choice():
     assert parsers.format_of("x.bin", "application/json") == "json"
     assert parsers.format_of("x.txt", "text/plain") is None
     assert parsers.watcher_format("A.CSV") == "xlsx"
+
+
+def test_text_reports_lie_in_one_folder_for_each_type(spark, tmp_path):
+    """One file for each report, not a folder; texts, types and ids are made up for the test."""
+    from tablesight.sources import sinks
+
+    rows = [("swot", "a1", "One\ntwo\n"), ("swot", "a+2", ""), (" Market", "50%/x.txt", "é\r\n"), ("a=b/c", "a b", "x"), ("swot", "a1", "again")]
+    table = spark.createDataFrame(rows, "analysis_type string, analysis_id string, result string")
+    sinks.write_text_reports(table, f"{tmp_path}/reports", ["analysis_type", "analysis_id"], "result")
+    folders = list((tmp_path / "reports").iterdir())
+    assert len(folders) == 3 and all(f.is_file() for folder in folders for f in folder.iterdir())
+    back = sinks.read_text_reports(spark, f"{tmp_path}/reports", ["analysis_type", "analysis_id"])
+    assert sorted((r.analysis_type, r.analysis_id, r.value) for r in back.collect()) == sorted(rows)
