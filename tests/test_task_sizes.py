@@ -3,7 +3,8 @@
 from pyspark.sql import functions as F
 
 from tablesight import session
-from tablesight.operators import stats
+from tablesight.operators import charts, stats
+from tablesight.operators.profile import TableProfile
 from tablesight.schema import DATASETS
 
 
@@ -13,3 +14,16 @@ def test_values_are_counted_in_small_tasks(spark, monkeypatch):
     found = stats.value_frequencies(rows, DATASETS)
     assert "RoundRobinPartitioning(100)" in found._jdf.queryExecution().toString()
     assert {r["value"]: r["count"] for r in found.collect()} == {str(i): 143 if i < 6 else 142 for i in range(7)}
+
+
+def test_rows_of_a_dataset_keep_apart_when_their_times_are_read(spark):
+    rows = spark.range(1_000, numPartitions=8).select(
+        F.concat(F.lit("d"), F.col("id") % 1).alias("dataset_id"), F.col("id").alias("row_id"), F.lit("2024-01-05").alias("order_date"))
+    small = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for many datasets
+    try:
+        timed = charts.rows_with_time(TableProfile(rows))
+        tasks = timed.where("ts is not null").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
+    assert sum(r["count"] for r in tasks) == 1_000 and max(r["count"] for r in tasks) <= 125
