@@ -1,7 +1,7 @@
 """Uploaded files to tables, in parallel across files.
 
 ``upload_files``-shaped input (file_id, dataset_id, file_name, content_type,
-content) is parsed by ``mapInPandas``, one file at a time inside each task,
+content) is parsed by ``mapInArrow``, one file at a time inside each task,
 into long-form cells. Column types, row counts and everything downstream are
 Spark aggregates over those cells.
 """
@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,44 +27,50 @@ INT_PATTERN = r"^[+-]?[0-9]+$"
 NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$|^[+-]?(inf|Inf|INF|infinity|Infinity)$"
 
 
-CHUNK_CELLS = 100_000
-_COLUMNS = ["file_id", "kind", "format", "status", "reason", "row_no", "ordinal", "column_name", "value",
-            "n_rows", "n_columns"]
+CHUNK_CELLS = 10_000
+_COLUMNS = [(name, {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}[kind])
+            for name, kind in (column.split() for column in PARSED_SCHEMA.split(", "))]
+
+
+def _record_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(values, kind, from_pandas=True) for values, (_, kind) in zip(zip(*rows), _COLUMNS)],
+                                      [name for name, _ in _COLUMNS])
 
 
 def _parse_files(chooser: Callable[[str | None, str | None], str | None]):
     """Parse files one at a time and yield cells in chunks of ``CHUNK_CELLS``,
-    so a task's memory is bounded by one file plus one chunk."""
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    so beside its batch of files a task holds one parsed file and one chunk."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
         for batch in batches:
-            for rec in batch.itertuples(index=False):
-                fmt = chooser(rec.file_name, rec.content_type)
+            for i in range(batch.num_rows):
+                file_id, file_name, content_type, content = (column[i].as_py() for column in batch.columns)
+                fmt = chooser(file_name, content_type)
                 try:
-                    table = parsers.parse(fmt, rec.content)
+                    table = parsers.parse(fmt, content)
                 except parsers.ParseError as exc:
-                    out.append((rec.file_id, "outcome", fmt, "failed", str(exc), None, None, None, None, None, None))
+                    out.append((file_id, "outcome", fmt, "failed", str(exc), None, None, None, None, None, None))
                     continue
                 width = len(table.header)
-                out.append((rec.file_id, "outcome", fmt, "ok", None, None, None, None, None, len(table.rows), width))
+                out.append((file_id, "outcome", fmt, "ok", None, None, None, None, None, len(table.rows), width))
                 for j, name in enumerate(table.header):
-                    out.append((rec.file_id, "header", fmt, "ok", None, 0, j + 1, name, None, None, None))
-                for i, row in enumerate(table.rows):
+                    out.append((file_id, "header", fmt, "ok", None, 0, j + 1, name, None, None, None))
+                for row_no, row in enumerate(table.rows, 1):
                     for j, value in enumerate(row):
                         name = table.header[j] if j < width else None
-                        out.append((rec.file_id, "cell", fmt, "ok", None, i + 1, j + 1, name, value, None, None))
+                        out.append((file_id, "cell", fmt, "ok", None, row_no, j + 1, name, value, None, None))
                     if len(out) >= CHUNK_CELLS:
-                        yield pd.DataFrame(out, columns=_COLUMNS)
+                        yield _record_batch(out)
                         out = []
         if out:
-            yield pd.DataFrame(out, columns=_COLUMNS)
+            yield _record_batch(out)
     return run
 
 
 def parse_uploads(files: DataFrame, chooser=parsers.format_of) -> DataFrame:
     """Parse every file row; see ``PARSED_SCHEMA`` for the output."""
     src = files.select("file_id", "file_name", "content_type", "content")
-    return src.mapInPandas(_parse_files(chooser), PARSED_SCHEMA)
+    return src.mapInArrow(_parse_files(chooser), PARSED_SCHEMA)
 
 
 def file_columns(parsed: DataFrame) -> DataFrame:

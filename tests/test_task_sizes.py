@@ -1,11 +1,13 @@
 """What one task holds is bounded, however many rows a table or a dataset has."""
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from tablesight import session
 from tablesight.operators import charts, stats
 from tablesight.operators.profile import TableProfile
 from tablesight.schema import DATASETS
+from tablesight.sources import parsers, uploads
 
 
 def test_values_are_counted_in_small_tasks(spark, monkeypatch):
@@ -27,3 +29,10 @@ def test_rows_of_a_dataset_keep_apart_when_their_times_are_read(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", small)
     assert sum(r["count"] for r in tasks) == 1_000 and max(r["count"] for r in tasks) <= 125
+
+
+def test_parsed_files_leave_a_task_in_small_chunks():
+    content = b"a,b\n" + b"1,2\n" * 30_000
+    files = pa.RecordBatch.from_pydict({"file_id": [1, 2], "file_name": ["x.csv", "y.csv"], "content_type": ["text/csv"] * 2, "content": [content] * 2})
+    chunks = [chunk.num_rows for chunk in uploads._parse_files(parsers.format_of)(iter([files]))]
+    assert sum(chunks) == 2 * (1 + 2 + 60_000) and max(chunks) <= 10_010
