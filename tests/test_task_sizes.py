@@ -31,6 +31,16 @@ def test_rows_of_a_dataset_keep_apart_when_their_times_are_read(spark):
     assert sum(r["count"] for r in tasks) == 1_000 and max(r["count"] for r in tasks) <= 125
 
 
+def test_cells_of_different_types_are_told_apart_without_their_text(spark):
+    rows = spark.sql("""select 'a' as dataset_id, id as row_id, id % 3 as whole, if(id = 0, double('nan'), if(id % 2 = 0, 0.0d, -0.0d)) as real,
+                        id % 2 = 0 as flag, timestamp_ntz'2024-01-01 00:00:00' + make_dt_interval(0, 0, 0, id % 4) as moment, concat('x', id % 5) as name,
+                        cast(id % 6 as decimal(9, 2)) as price, cast(null as string) as nothing from range(60)""")
+    counted = stats.distinct_value_counts(rows, DATASETS)
+    assert {r["ordinal"]: r["ndv"] for r in counted.collect()} == {1: 3, 2: 1, 3: 2, 4: 4, 5: 5, 6: 6}
+    keys = {c.name: stats._cell_key(c) for c in DATASETS.data_columns(rows)}
+    assert {name for name, key in keys.items() if rows.select(key.alias("k")).where("k.text is not null").count()} == {"name", "price"}
+
+
 def test_parsed_files_leave_a_task_in_small_chunks():
     content = b"a,b\n" + b"1,2\n" * 30_000
     files = pa.RecordBatch.from_pydict({"file_id": [1, 2], "file_name": ["x.csv", "y.csv"], "content_type": ["text/csv"] * 2, "content": [content] * 2})
