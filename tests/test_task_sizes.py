@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tablesight import session
 from tablesight.operators import charts, stats
+from tablesight.operators import profile as profile_operators
 from tablesight.operators.profile import TableProfile
 from tablesight.schema import DATASETS
 from tablesight.sources import parsers, uploads
@@ -41,6 +42,15 @@ def test_cells_of_different_types_are_told_apart_without_their_text(spark):
     assert {name for name, key in keys.items() if rows.select(key.alias("k")).where("k.text is not null").count()} == {"name", "price"}
 
 
+def test_frequent_values_are_counted_once_for_all_that_list_them(spark):
+    rows = spark.range(100).select(F.lit("a").alias("dataset_id"), F.col("id").alias("row_id"), F.concat(F.lit("v"), F.col("id") % 12).alias("name"))
+    profile = TableProfile(rows)
+    for listed in (profile_operators.top_values(profile), charts.bar_counts(profile)):
+        assert "InMemoryTableScan" in listed._jdf.queryExecution().executedPlan().toString()
+    assert [r["rank"] for r in charts.bar_counts(profile, top=12).orderBy("rank").collect()] == list(range(1, 13))
+    profile.release()
+
+
 def test_parsed_files_leave_a_task_in_small_chunks():
     content = b"a,b\n" + b"1,2\n" * 30_000
     files = pa.RecordBatch.from_pydict({"file_id": [1, 2], "file_name": ["x.csv", "y.csv"], "content_type": ["text/csv"] * 2, "content": [content] * 2})
